@@ -93,7 +93,7 @@ def as_enum(df: DataFrame, name: str, labels: Sequence[str], on_invalid: str = "
         checked = F.when(valid, c).otherwise(fallback)
     else:
         checked = F.when(valid, c)
-    return df.withColumn(name, checked, metadata={"enum": list(labels)})
+    return df.withColumn(name, checked.alias(name, metadata={"enum": list(labels)}))
 
 
 def enum_order(c: str | Column, labels: Sequence[str]) -> Column:
