@@ -37,7 +37,7 @@ from tablewash.functions.text import FOLDED
 from tablewash.operators import clean, profile
 from tablewash.plans.sqltext import fold as sql_fold, us_date
 from tablewash.sources.schemas import LAYOFFS_COLUMNS, LAYOFFS_SCHEMA
-from tablewash.sources.tables import insert_typed, load_table, run_folder, snapshot
+from tablewash.sources.tables import insert_typed, load_table, materialize, run_folder, snapshot
 
 #: Duplicate key of the cleaning job: every column except the date.
 DEDUP_KEYS = [c for c in LAYOFFS_COLUMNS if c != "date"]
@@ -119,16 +119,28 @@ def fix_locations(df: DataFrame, fixes: DataFrame) -> DataFrame:
     return clean.replace_values(df, "location", fixes, "bad_location", "good_location")
 
 
-def clean_before_drop(src: LayoffSources, full_key: bool = False) -> DataFrame:
-    """Steps 1-7: the table the missing-value profile is taken on."""
+def clean_before_drop(src: LayoffSources, full_key: bool = False,
+                      materialized: bool = True) -> DataFrame:
+    """Steps 1-7: the table the missing-value profile is taken on.
+
+    Imputation reads the standardized rows three times (rows with an
+    industry, rows without, donors), so by default they are materialized once
+    after step 5 rather than deduplicated and shuffled three times.
+    """
     out = remove_duplicates(src.layoffs, full_key)
     out = parse_dates(standardize_labels(out))
+    if materialized:
+        out = materialize(out)
     return fill_industry(out, src.overrides)
 
 
-def clean_layoffs(src: LayoffSources, full_key: bool = False) -> DataFrame:
-    """The whole cleaning job as one lazy DataFrame (nine columns, raw order)."""
-    out = drop_unmeasured(clean_before_drop(src, full_key))
+def clean_layoffs(src: LayoffSources, full_key: bool = False, materialized: bool = True) -> DataFrame:
+    """The whole cleaning job (nine columns, raw order).
+
+    With ``materialized`` the deduplicated, standardized rows are checkpointed
+    once (see :func:`clean_before_drop`); otherwise the result is one lazy plan.
+    """
+    out = drop_unmeasured(clean_before_drop(src, full_key, materialized))
     return fix_locations(out, src.location_fixes).select(*LAYOFFS_COLUMNS)
 
 

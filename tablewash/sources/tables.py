@@ -41,6 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint directory and cut its lineage.
+
+    Later branches of the plan read the stored rows instead of recomputing
+    (and reshuffling) them, and a lost executor does not send the job back to
+    the source.  The SparkContext's checkpoint directory is taken from
+    ``spark.checkpoint.dir`` when it has not been set yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint directory."""
     return f"{checkpoint_root(spark)}/tablewash/{job}/{run_id or uuid.uuid4().hex}"
