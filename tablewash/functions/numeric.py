@@ -56,8 +56,3 @@ def rounded_ratio(
             f"decimal({precision},{scale})"
         )
     return F.when(d != 0, value)
-
-
-def rounded_mean(total: str | Column, count: str | Column, *, scale: int, places: int, precision: int) -> Column:
-    """Mean ``total / count`` rounded half away from zero; NULL when ``count`` is 0."""
-    return rounded_ratio(total, count, scale=scale, places=places, precision=precision)

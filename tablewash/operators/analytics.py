@@ -11,7 +11,7 @@ is not a sum of the groups; no query joins a table to its own total.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,8 +143,3 @@ def repeat_entities(df: DataFrame, key: str, *, min_count: int = 2, collation: s
 def distinct_estimate(c: Column, rsd: float = 0.01) -> Column:
     """HyperLogLog++ estimate of distinct non-NULL values (relative error ``rsd``)."""
     return F.approx_count_distinct(c, rsd)
-
-
-def share_columns(mapping: Mapping[str, str]) -> list[Column]:
-    """Select-list helper: ``{output: input}`` renames in order."""
-    return [F.col(src).alias(dst) for dst, src in mapping.items()]

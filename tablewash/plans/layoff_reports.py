@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import US_DATE, month_key, parse_date
+from tablewash.functions.numeric import rounded_ratio
 from tablewash.functions.text import FOLDED, fold
 from tablewash.operators import analytics, clean, profile
 from tablewash.plans import layoffs as job
@@ -92,7 +93,7 @@ def _companies_by(clean_df: DataFrame, group: str) -> DataFrame:
                                              out="num_of_companies")
     shared = per_group.withColumn(
         "percentage_of_companies",
-        analytics.rounded_ratio("num_of_companies", _all_companies(clean_df), scale=0, factor=100),
+        rounded_ratio("num_of_companies", _all_companies(clean_df), scale=0, factor=100),
     )
     return shared.orderBy(F.col("num_of_companies").desc(), F.col(group).asc_nulls_first())
 
@@ -112,7 +113,7 @@ def industry_funding_rank(clean_df: DataFrame) -> DataFrame:
     per = analytics.distinct_per_group(clean_df, "industry", "company", collation=FOLDED,
                                        sums=["funds_raised_millions"], out="num_of_companies")
     per = per.withColumnRenamed("sum_funds_raised_millions", "total_funds")
-    per = per.withColumn("avg_funds", analytics.rounded_ratio("total_funds", "num_of_companies",
+    per = per.withColumn("avg_funds", rounded_ratio("total_funds", "num_of_companies",
                                                               scale=0))
     ranked = analytics.dense_rank_desc(per, "avg_funds", "avg_funds_rank")
     return ranked.select("industry", "num_of_companies", "total_funds", "avg_funds",

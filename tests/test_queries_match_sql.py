@@ -73,7 +73,10 @@ CASES = {
 
 #: Queries whose contract fixes the row order, checked as sequences.
 ORDERED = {"layoffs_by_year", "entry_layoffs_by_year", "retail_monthly_revenue",
-           "repeated_transaction_ids", "country_location_pairs"}
+           "repeated_transaction_ids", "country_location_pairs", "layoffs_month_share",
+           "layoffs_industry_share", "companies_by_country", "companies_by_industry",
+           "industry_funding_rank", "repeat_customers", "company_trim_preview",
+           "customer_spend_rank", "gender_share"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
