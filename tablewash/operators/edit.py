@@ -31,6 +31,41 @@ def update(df: DataFrame, assignments: Mapping[str, Column], where: Column | Non
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def update_from(
+    df: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    assignments: Mapping[str, str],
+    where: Column | None = None,
+) -> DataFrame:
+    """``UPDATE t JOIN s ON keys SET t.c = s.v [WHERE ...]`` without changing the row count.
+
+    ``source`` is first reduced to one row per key (the binary-smallest value
+    of each assigned column), so a key with several source rows never
+    multiplies target rows.  ``assignments`` maps a target column to a source
+    column; rows without a matching key, or where ``where`` is not TRUE, keep
+    their values.  NULL keys never match.
+    """
+    require_columns(df, [*keys, *assignments])
+    named = {k: f"_key_{i}" for i, k in enumerate(keys)}
+    values = {c: f"_value_{i}" for i, c in enumerate(assignments)}
+    reduced = source.groupBy(*[F.col(k).alias(named[k]) for k in keys]).agg(
+        *[F.min(v).alias(values[c]) for c, v in assignments.items()],
+        F.max(F.lit(True)).alias("_matched"))
+    cond = None
+    for k in keys:
+        term = F.col(k) == F.col(named[k])
+        cond = term if cond is None else cond & term
+    joined = df.join(reduced, cond, "left")
+    hit = F.coalesce(F.col("_matched"), F.lit(False))
+    if where is not None:
+        hit = hit & F.coalesce(where, F.lit(False))
+    return joined.select(*[
+        F.when(hit, F.col(values[c])).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+        for c in df.columns
+    ])
+
+
 def delete(df: DataFrame, where: Column) -> DataFrame:
     """``DELETE``: drop rows where ``where`` is TRUE; a NULL predicate keeps the row."""
     return df.filter(~F.coalesce(where, F.lit(False)))

@@ -37,7 +37,14 @@ from tablewash.functions.text import FOLDED
 from tablewash.operators import clean, profile
 from tablewash.plans.sqltext import fold as sql_fold, us_date
 from tablewash.sources.schemas import LAYOFFS_COLUMNS, LAYOFFS_SCHEMA
-from tablewash.sources.tables import insert_typed, load_table, materialize, run_folder, snapshot
+from tablewash.sources.tables import (
+    insert_typed,
+    load_table,
+    materialize,
+    preview,
+    run_folder,
+    snapshot,
+)
 
 #: Duplicate key of the cleaning job: every column except the date.
 DEDUP_KEYS = [c for c in LAYOFFS_COLUMNS if c != "date"]
@@ -178,18 +185,17 @@ def run_clean_layoffs(spark: SparkSession, src: LayoffSources, folder: str,
     Everything is written under ``folder`` (a fresh folder on shared storage).
     Cleaning reads the written backup, so the lineage of the cleaned table
     starts at a stored table and an executor lost late in the run does not
-    trigger a rescan of the source.
+    trigger a rescan of the source.  The deduplicated, standardized rows are
+    checkpointed once and serve both the cleaning steps and the row count
+    after deduplication.
     """
     src.layoffs.write.parquet(f"{folder}/backup")
     backup = spark.read.parquet(f"{folder}/backup")
-    staged = LayoffSources(backup, src.overrides, src.location_fixes)
-    clean_layoffs(staged, full_key).write.parquet(f"{folder}/cleaned")
+    staged = materialize(parse_dates(standardize_labels(remove_duplicates(backup, full_key))))
+    finished = fix_locations(drop_unmeasured(fill_industry(staged, src.overrides)), src.location_fixes)
+    finished.select(*LAYOFFS_COLUMNS).write.parquet(f"{folder}/cleaned")
     cleaned = spark.read.parquet(f"{folder}/cleaned")
-    counts = profile.row_count_audit({
-        "raw": backup,
-        "deduplicated": remove_duplicates(backup, full_key),
-        "final": cleaned,
-    })
+    counts = profile.row_count_audit({"raw": backup, "deduplicated": staged, "final": cleaned})
     counts.write.parquet(f"{folder}/row_counts")
     date_errors(backup).write.parquet(f"{folder}/date_errors")
     return CleaningRun(folder, backup, cleaned, spark.read.parquet(f"{folder}/row_counts"),
@@ -286,7 +292,7 @@ def layoff_row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layoffs_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Any ten rows of raw layoffs."""
-    return load_table(spark, source_dir, "layoffs").limit(10)
+    return preview(load_table(spark, source_dir, "layoffs"), 10)
 
 
 # -- DuckDB statements of the same results --------------------------------------

@@ -11,6 +11,8 @@ from tablewash.sources.tables import (
     describe_columns,
     insert_typed,
     load_table,
+    materialize,
+    preview,
     run_folder,
     snapshot,
     table_path,
@@ -25,6 +27,8 @@ __all__ = [
     "describe_columns",
     "insert_typed",
     "load_table",
+    "materialize",
+    "preview",
     "run_folder",
     "snapshot",
     "table_path",

@@ -107,6 +107,15 @@ def insert_typed(
     return snapshot(typed, database, table, location)
 
 
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows for a quick look; with ``order_by`` the same rows every time.
+
+    Without an order Spark stops reading as soon as ``n`` rows are found
+    (limit pushdown), so the preview does not scan the whole table.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def describe_columns(df: DataFrame) -> DataFrame:
     """One row per column: ``ordinal`` (1-based), ``column_name``, ``data_type``, ``nullable``."""
     rows = [
