@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 from tablewash.functions.dates import DateFormat, parse_date
 from tablewash.functions.text import fold, starts_with, strip_trailing, trim_spaces
 from tablewash.operators.edit import require_columns
+from tablewash.sources.tables import materialize
 
 #: Lookups with at most this many rows are applied as an inline CASE expression
 #: instead of a join (a collated join cannot be broadcast).
@@ -45,22 +46,52 @@ def number_duplicates(
     order_by: Sequence[str] | None = None,
     collation: str | None = None,
     id_col: str = "ID",
+    split_groups: bool = True,
 ) -> DataFrame:
     """Number the rows of each key group 1, 2, ... in ``order_by`` order (``ROW_NUMBER``).
 
     NULL keys are equal.  Identical rows are first collapsed into one row with
-    a copy count (a hash aggregate with map-side combine), numbered once, and
-    expanded back, so a group made of many copies never reaches one task whole.
+    a copy count (a hash aggregate with map-side combine), numbered once and
+    expanded back, so a group made of many copies never reaches one task.
+
+    With ``split_groups`` (the default) even a group of many distinct rows is
+    spread over tasks: rows are range-partitioned on (group key, order), so a
+    large group spans several contiguous range pieces.  Each row is numbered
+    within its piece, and each piece is offset by the rows of the same group
+    in earlier pieces (a small per-piece total).  The piece index is stored
+    with the rows before it is used twice, so both uses see the same value.
+    Without ``split_groups`` one window per group does the numbering, which
+    is one shuffle fewer but puts a whole group in one task.
+
     Returns ``id_col`` followed by the input columns.
     """
     require_columns(df, list(keys))
     cols = df.columns
+    order = binary_order(df, order_by)
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy(*folded_keys(df, keys, collation)).orderBy(
-        *binary_order(df, order_by)
-    )
-    before = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = copies.withColumn("_first", (F.coalesce(before, F.lit(0)) + 1).cast("int"))
+    groups = [f"_g{i}" for i in range(len(keys))]
+    keyed = copies.select("*", *[f.alias(g) for f, g in zip(folded_keys(copies, keys, collation), groups)])
+    if split_groups:
+        pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = keyed.repartitionByRange(pieces, *[F.col(g).asc_nulls_last() for g in groups], *order)
+        stored = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
+        local = Window.partitionBy(*groups, "_piece").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, -1)
+        numbered = stored.withColumn("_before", F.coalesce(F.sum("_copies").over(local), F.lit(0)))
+        totals = stored.groupBy(*groups, "_piece").agg(F.sum("_copies").alias("_rows"))
+        earlier = Window.partitionBy(*groups).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            *[F.col(g).alias(f"_o{g}") for g in groups], F.col("_piece").alias("_opiece"),
+            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+        cond = F.col("_piece") == F.col("_opiece")
+        for g in groups:
+            cond = cond & F.col(g).eqNullSafe(F.col(f"_o{g}"))
+        numbered = numbered.join(offsets, cond, "inner").withColumn(
+            "_first", (F.col("_offset") + F.col("_before") + 1).cast("int"))
+    else:
+        w = Window.partitionBy(*groups).orderBy(*order)
+        before = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        numbered = keyed.withColumn("_first", (F.coalesce(before, F.lit(0)) + 1).cast("int"))
     ids = F.sequence(F.col("_first"), (F.col("_first") + F.col("_copies") - 1).cast("int"))
     return numbered.select(F.explode(ids).alias(id_col), *[F.col(c) for c in cols])
 

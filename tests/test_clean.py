@@ -136,3 +136,19 @@ def test_empty_input(spark):
     assert clean.deduplicate(df, ["company"], collation=FOLDED).count() == 0
     assert clean.number_duplicates(df, ["company"], collation=FOLDED).count() == 0
     assert clean.impute_from_peers(df, "industry", ["company", "location"], collation=FOLDED).count() == 0
+
+
+def test_numbering_splits_a_hot_group_across_tasks(spark):
+    # one group holds most rows, all distinct; eight range pieces split it
+    rows = [("hot", "x", None, 1, str(i).zfill(4)) for i in range(400)]
+    rows += [("HOT", "x", None, 1, "0007")] * 3 + [("cold", "y", None, 2, str(i)) for i in range(5)]
+    rows += [(None, None, None, None, "a"), (None, None, None, None, "b")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    keys = ["company", "location", "industry", "n"]
+    split = clean.number_duplicates(df, keys, collation=FOLDED)
+    single = clean.number_duplicates(df, keys, collation=FOLDED, split_groups=False)
+    assert _rows(split) == _rows(single)
+    hot = sorted(r.ID for r in split.collect() if r.company in ("hot", "HOT"))
+    assert hot == list(range(1, 404))
+    nulls = sorted((r.ID, r.date) for r in split.collect() if r.company is None)
+    assert nulls == [(1, "a"), (2, "b")]
