@@ -39,6 +39,53 @@ def binary_order(df: DataFrame, order_by: Sequence[str] | None = None) -> list[C
     return [F.col(c).asc_nulls_last() for c in (order_by or df.columns)]
 
 
+def _number_in_pieces(keyed: DataFrame, groups: list[str], order: list[Column]) -> DataFrame:
+    """Number rows of large groups without putting any group in one task.
+
+    Rows are range-partitioned on (group, order) into pieces, so a large
+    group spans several contiguous pieces, and the piece index is stored with
+    the rows (a checkpoint), so every later use sees the same pieces.  Rows are
+    then numbered inside their piece.  Only the first group of a piece can have
+    rows in earlier pieces; a one-row-per-piece summary (bounded by the number
+    of pieces) gives that carry-over, which is added as a literal map.
+    """
+    spark = keyed.sparkSession
+    n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group_order = [F.col(g).asc_nulls_last() for g in groups]
+    ranged = keyed.repartitionByRange(n_pieces, *group_order, *order)
+    stored = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
+    in_piece = Window.partitionBy("_piece").orderBy(*group_order)
+    in_group = Window.partitionBy("_piece", *groups)
+    numbered = (stored
+                .withColumn("_gord", F.dense_rank().over(in_piece))
+                .withColumn("_before", F.coalesce(F.sum("_copies").over(
+                    in_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .withColumn("_grows", F.sum("_copies").over(in_group)))
+    key = F.struct(*[F.col(g) for g in groups])
+    summary = numbered.groupBy("_piece").agg(
+        F.max("_gord").alias("_ngroups"),
+        F.min_by(key, "_gord").alias("_first_key"),
+        F.max_by(key, "_gord").alias("_last_key"),
+        F.max_by("_grows", "_gord").alias("_last_rows"))
+    summary = summary.withColumn("_prev_key", F.lag("_last_key").over(Window.orderBy("_piece")))
+    summary = summary.select(
+        "_piece", "_ngroups", "_last_rows",
+        (F.col("_prev_key").isNotNull() & F.col("_prev_key").eqNullSafe(F.col("_first_key")))
+        .alias("_continues"))
+    carry, last_total = {}, 0
+    for row in sorted(summary.collect(), key=lambda r: r["_piece"]):
+        into_first = last_total if row["_continues"] else 0
+        if into_first:
+            carry[row["_piece"]] = into_first
+        last_total = row["_last_rows"] + (into_first if row["_ngroups"] == 1 else 0)
+    offset = F.lit(0)
+    if carry:
+        offsets = F.create_map(*[F.lit(v) for kv in sorted(carry.items()) for v in kv])
+        offset = F.when(F.col("_gord") == 1, F.coalesce(F.element_at(offsets, F.col("_piece")),
+                                                         F.lit(0))).otherwise(F.lit(0))
+    return numbered.withColumn("_first", (offset + F.col("_before") + 1).cast("int"))
+
+
 def number_duplicates(
     df: DataFrame,
     keys: Sequence[str],
@@ -55,11 +102,7 @@ def number_duplicates(
     expanded back, so a group made of many copies never reaches one task.
 
     With ``split_groups`` (the default) even a group of many distinct rows is
-    spread over tasks: rows are range-partitioned on (group key, order), so a
-    large group spans several contiguous range pieces.  Each row is numbered
-    within its piece, and each piece is offset by the rows of the same group
-    in earlier pieces (a small per-piece total).  The piece index is stored
-    with the rows before it is used twice, so both uses see the same value.
+    spread over tasks: see :func:`_number_in_pieces`.
     Without ``split_groups`` one window per group does the numbering, which
     is one shuffle fewer but puts a whole group in one task.
 
@@ -72,22 +115,7 @@ def number_duplicates(
     groups = [f"_g{i}" for i in range(len(keys))]
     keyed = copies.select("*", *[f.alias(g) for f, g in zip(folded_keys(copies, keys, collation), groups)])
     if split_groups:
-        pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = keyed.repartitionByRange(pieces, *[F.col(g).asc_nulls_last() for g in groups], *order)
-        stored = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
-        local = Window.partitionBy(*groups, "_piece").orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, -1)
-        numbered = stored.withColumn("_before", F.coalesce(F.sum("_copies").over(local), F.lit(0)))
-        totals = stored.groupBy(*groups, "_piece").agg(F.sum("_copies").alias("_rows"))
-        earlier = Window.partitionBy(*groups).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            *[F.col(g).alias(f"_o{g}") for g in groups], F.col("_piece").alias("_opiece"),
-            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-        cond = F.col("_piece") == F.col("_opiece")
-        for g in groups:
-            cond = cond & F.col(g).eqNullSafe(F.col(f"_o{g}"))
-        numbered = numbered.join(offsets, cond, "inner").withColumn(
-            "_first", (F.col("_offset") + F.col("_before") + 1).cast("int"))
+        numbered = _number_in_pieces(keyed, groups, order)
     else:
         w = Window.partitionBy(*groups).orderBy(*order)
         before = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
