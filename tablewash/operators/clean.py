@@ -21,7 +21,7 @@ from tablewash.sources.tables import materialize
 
 #: Lookups with at most this many rows are applied as an inline CASE expression
 #: instead of a join (a collated join cannot be broadcast).
-INLINE_LOOKUP_LIMIT = 1000
+INLINE_LOOKUP_LIMIT = 100
 
 
 def _string_columns(df: DataFrame) -> set[str]:
