@@ -64,6 +64,17 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def working_database(spark: SparkSession, database: str) -> str:
+    """Create ``database`` if absent, stored under the shared checkpoint directory.
+
+    An explicit location keeps the catalog's files on shared storage rather
+    than in the session's local warehouse folder.
+    """
+    location = f"{checkpoint_root(spark)}/tablewash/warehouse/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
+    return database
+
+
 def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
     """Copy ``df`` verbatim into ``database.table`` (``CREATE TABLE AS``), replacing an old copy.
 
@@ -72,7 +83,7 @@ def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFra
     catalog, never appended to.  Returns the table read back.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    working_database(spark, database)
     full = f"{database}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
     df.write.format("parquet").option("path", location).saveAsTable(full)
@@ -86,7 +97,7 @@ def clone_table(df: DataFrame, database: str, table: str, location: str) -> Data
     doubled.  Returns the table read back.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    working_database(spark, database)
     full = f"{database}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
     spark.catalog.createTable(full, path=location, source="parquet", schema=df.schema)
