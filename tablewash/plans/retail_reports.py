@@ -9,7 +9,7 @@ first, as each report states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import month_key
@@ -87,7 +87,7 @@ def category_gender_spend(prepared: DataFrame) -> DataFrame:
         "product_category", F.col("avg_by_category_and_gender").desc_nulls_last(), "gender")
 
 
-def _round2(c: str) -> F.Column:
+def _round2(c: str) -> Column:
     return F.round(F.col(c), 2).cast("decimal(14,2)")
 
 
@@ -101,14 +101,14 @@ def gender_spend(prepared: DataFrame) -> DataFrame:
         F.col("avg_spending").desc_nulls_last(), "gender")
 
 
-def age_band_from_age(prepared: DataFrame) -> F.Column:
+def age_band_from_age() -> Column:
     """Band computed from the age itself: the four bands, 'N/A' for any other age, NULL for NULL."""
     return F.when(F.col("age").isNotNull(), clean.band("age", job.AGE_BANDS, "N/A"))
 
 
 def age_group_share(prepared: DataFrame) -> DataFrame:
     """Transactions per band computed from age, as a share of all rows (NULL ages included)."""
-    banded = prepared.select(age_band_from_age(prepared).alias("age_group"))
+    banded = prepared.select(age_band_from_age().alias("age_group"))
     counts = banded.groupBy("age_group").agg(F.count(F.lit(1)).alias("num_of_transactions"))
     shared = analytics.with_share(counts, "num_of_transactions", "percentage_per_grp", scale=2)
     return shared.filter(F.col("age_group").isNotNull()).orderBy(
