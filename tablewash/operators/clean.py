@@ -47,7 +47,8 @@ def _number_in_pieces(keyed: DataFrame, groups: list[str], order: list[Column])
     the rows (a checkpoint), so every later use sees the same pieces.  Rows are
     then numbered inside their piece.  Only the first group of a piece can have
     rows in earlier pieces; a one-row-per-piece summary (bounded by the number
-    of pieces) gives that carry-over, which is added as a literal map.
+    of pieces) gives that carry-over, which is broadcast and joined on the
+    piece id.
     """
     spark = keyed.sparkSession
     n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -78,12 +79,13 @@ def _number_in_pieces(keyed: DataFrame, groups: list[str], order: list[Column])
         if into_first:
             carry[row["_piece"]] = into_first
         last_total = row["_last_rows"] + (into_first if row["_ngroups"] == 1 else 0)
-    offset = F.lit(0)
-    if carry:
-        offsets = F.create_map(*[F.lit(v) for kv in sorted(carry.items()) for v in kv])
-        offset = F.when(F.col("_gord") == 1, F.coalesce(F.element_at(offsets, F.col("_piece")),
-                                                         F.lit(0))).otherwise(F.lit(0))
-    return numbered.withColumn("_first", (offset + F.col("_before") + 1).cast("int"))
+    if not carry:
+        return numbered.withColumn("_first", (F.col("_before") + 1).cast("int"))
+    # at most one row per piece, so the broadcast has a proven size bound
+    carried = spark.createDataFrame(sorted(carry.items()), "_piece int, _carry long")
+    joined = numbered.join(F.broadcast(carried), "_piece", "left")
+    offset = F.when(F.col("_gord") == 1, F.coalesce("_carry", F.lit(0))).otherwise(F.lit(0))
+    return joined.withColumn("_first", (offset + F.col("_before") + 1).cast("int"))
 
 
 def number_duplicates(
