@@ -66,6 +66,7 @@ def test_impute_from_peers(spark):
 
 @pytest.mark.parametrize("inline_limit", [1000, 0])
 def test_override_values_inline_and_join(spark, inline_limit):
+    # company names made up for the test
     df = spark.createDataFrame([("Bally's", "x", None, 1, None), ("BALLY'S", "y", "Media", 2, None),
                                 ("Bally's ", "z", "Media", 3, None), (None, "q", "Food", 4, None)], SCHEMA)
     lookup = spark.createDataFrame([("Bally's", "Gaming")], "company string, industry string")
@@ -76,6 +77,7 @@ def test_override_values_inline_and_join(spark, inline_limit):
 
 
 def test_replace_values_keeps_row_count(spark):
+    # deliberately mis-encoded spellings, made up for the test
     df = spark.createDataFrame([("a", "DÃ¼sseldorf", None, 1, None), ("a", "DÃ¼sseldorf ", None, 2, None),
                                 ("a", None, None, 3, None)], SCHEMA)
     fixes = spark.createDataFrame([("DÃ¼sseldorf", "Düsseldorf")], "bad string, good string")
