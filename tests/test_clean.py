@@ -67,9 +67,9 @@ def test_impute_from_peers(spark):
 @pytest.mark.parametrize("inline_limit", [1000, 0])
 def test_override_values_inline_and_join(spark, inline_limit):
     # company names made up for the test
-    df = spark.createDataFrame([("Bally's", "x", None, 1, None), ("BALLY'S", "y", "Media", 2, None),
-                                ("Bally's ", "z", "Media", 3, None), (None, "q", "Food", 4, None)], SCHEMA)
-    lookup = spark.createDataFrame([("Bally's", "Gaming")], "company string, industry string")
+    df = spark.createDataFrame([("Ulm's Pantry", "x", None, 1, None), ("ULM'S PANTRY", "y", "Media", 2, None),
+                                ("Ulm's Pantry ", "z", "Media", 3, None), (None, "q", "Food", 4, None)], SCHEMA)
+    lookup = spark.createDataFrame([("Ulm's Pantry", "Gaming")], "company string, industry string")
     out = clean.override_values(df, "industry", "company", lookup, "company", "industry",
                                 collation=FOLDED, inline_limit=inline_limit)
     got = {r.n: r.industry for r in out.collect()}
@@ -78,11 +78,11 @@ def test_override_values_inline_and_join(spark, inline_limit):
 
 def test_replace_values_keeps_row_count(spark):
     # deliberately mis-encoded spellings, made up for the test
-    df = spark.createDataFrame([("a", "DÃ¼sseldorf", None, 1, None), ("a", "DÃ¼sseldorf ", None, 2, None),
+    df = spark.createDataFrame([("a", "LozÃ©burg", None, 1, None), ("a", "LozÃ©burg ", None, 2, None),
                                 ("a", None, None, 3, None)], SCHEMA)
-    fixes = spark.createDataFrame([("DÃ¼sseldorf", "Düsseldorf")], "bad string, good string")
+    fixes = spark.createDataFrame([("LozÃ©burg", "Lozéburg")], "bad string, good string")
     out = clean.replace_values(df, "location", fixes, "bad", "good")
-    assert {r.n: r.location for r in out.collect()} == {1: "Düsseldorf", 2: "DÃ¼sseldorf ", 3: None}
+    assert {r.n: r.location for r in out.collect()} == {1: "Lozéburg", 2: "LozÃ©burg ", 3: None}
 
 
 def test_prefix_blank_and_trim_order(spark):
