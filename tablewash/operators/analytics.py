@@ -22,6 +22,11 @@ from tablewash.functions.text import fold
 from tablewash.operators.edit import require_columns
 
 
+def _resum(partial: DataFrame, col: str) -> Column:
+    """Sum of partial sums, kept at the type of a single-stage sum of the raw values."""
+    return F.sum(col).cast(partial.schema[col].dataType)
+
+
 def labelled_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -46,7 +51,7 @@ def labelled_aggregate(
     )
     measures = [
         *([F.sum("_rows").alias(rows)] if rows else []),
-        *[F.sum(f"_sum_{m}").alias(f"sum_{m}") for m in sums],
+        *[_resum(stage1, f"_sum_{m}").alias(f"sum_{m}") for m in sums],
         *[F.sum(f"_count_{m}").alias(f"count_{m}") for m in counts],
     ]
     fold_set = set(folded) if collation else set()
@@ -129,7 +134,7 @@ def distinct_from_pairs(pairs: DataFrame, group: str, entity: str, *, collation:
     return pairs.groupBy(fold(group, collation).alias("_g")).agg(
         F.min(group).alias(group),
         F.count_distinct(fold(entity, collation)).alias(out),
-        *[F.sum(f"_sum_{m}").alias(f"sum_{m}") for m in sums],
+        *[_resum(pairs, f"_sum_{m}").alias(f"sum_{m}") for m in sums],
     ).drop("_g")
 
 
