@@ -323,6 +323,9 @@ def _money(units: str, scale: int, precision: int) -> str:
     return f"CAST(CAST({units} AS DECIMAL(38,0)) * {unit} AS DECIMAL({precision},{scale}))"
 
 
+_BAND_ORDER = ("CASE age_group WHEN 'Young Adult' THEN 1 WHEN 'Adult' THEN 2 "
+               "WHEN 'Middle Age' THEN 3 WHEN 'Senior' THEN 4 END")
+
 #: Customers with more than one row.
 REPEAT_CUSTOMERS_SQL = _P + f"""
 SELECT min(customer_id) AS customer_id, CAST(count(*) AS BIGINT) AS num_of_transactions
@@ -342,7 +345,7 @@ FROM g, t ORDER BY n DESC, gender"""
 
 
 def _within_sql(keys: list[str], where: str, count_name: str, pct_name: str, parent: str,
-                scale: int, folded: list[str]) -> str:
+                scale: int, folded: list[str], order: str) -> str:
     group = ", ".join(sql_fold(k) if k in folded else k for k in keys)
     labels = ", ".join(f"min({k}) AS {k}" if k in folded else k for k in keys)
     return _P + f""", g AS (
@@ -350,24 +353,27 @@ def _within_sql(keys: list[str], where: str, count_name: str, pct_name: str, par
 )
 SELECT {', '.join(keys)}, CAST(n AS BIGINT) AS {count_name},
        {ratio('n', f'sum(n) OVER (PARTITION BY {parent})', scale=scale, factor=100)} AS {pct_name}
-FROM g"""
+FROM g ORDER BY {order}"""
 
 
 #: Gender mix within each category, NULL groups kept.
 CATEGORY_GENDER_MIX_SQL = _within_sql(
     ["product_category", "gender"], "", "total_transactions", "percentage_within_category",
-    "product_category", 2, ["product_category", "gender"])
+    "product_category", 2, ["product_category", "gender"],
+    "product_category NULLS FIRST, gender NULLS FIRST")
 #: Gender share within each category, NULL rows removed.
 CATEGORY_GENDER_SHARE_SQL = _within_sql(
     ["product_category", "gender"], "WHERE gender IS NOT NULL AND product_category IS NOT NULL",
     "transactions_by_category_and_gender", "percentage_of_category_total", "product_category", 2,
-    ["product_category", "gender"])
+    ["product_category", "gender"], "product_category, n DESC, gender")
 #: Gender share per quantity.
 QUANTITY_GENDER_SHARE_SQL = _within_sql(
-    ["quantity", "gender"], "", "num_of_transactions", "percentage", "quantity", 4, ["gender"])
+    ["quantity", "gender"], "", "num_of_transactions", "percentage", "quantity", 4, ["gender"],
+    "quantity NULLS FIRST, n DESC, gender NULLS FIRST")
 #: Band share per quantity.
 QUANTITY_AGE_SHARE_SQL = _within_sql(
-    ["quantity", "age_group"], "", "num_of_transactions", "percentage", "quantity", 4, [])
+    ["quantity", "age_group"], "", "num_of_transactions", "percentage", "quantity", 4, [],
+    f"quantity NULLS FIRST, n DESC, {_BAND_ORDER} NULLS FIRST")
 
 #: Mean spend per gender in each category as a share of the category's means.
 CATEGORY_GENDER_SPEND_SQL = _P + f""", g AS (
@@ -378,7 +384,7 @@ CATEGORY_GENDER_SPEND_SQL = _P + f""", g AS (
 SELECT product_category, gender, {_money('m', 6, 16)} AS avg_by_category_and_gender,
        {ratio('m', 'sum(m) OVER (PARTITION BY product_category)', scale=2, factor=100)}
          AS percentage_of_category_total
-FROM g"""
+FROM g ORDER BY product_category, m DESC NULLS LAST, gender"""
 
 #: Rounded mean spend per gender as a share of the summed rounded means.
 GENDER_SPEND_SQL = _P + f""", g AS (
@@ -412,7 +418,7 @@ AGE_GENDER_SPEND_SQL = _P + f""", g AS (
 )
 SELECT age_group, gender, {_money('c', 2, 14)} AS average_per_group,
        {ratio('c', 'sum(c) OVER (PARTITION BY age_group)', scale=2, factor=100)} AS percentage_of_total_avg
-FROM g"""
+FROM g ORDER BY {_BAND_ORDER}, gender NULLS FIRST"""
 
 #: Revenue per category group and its share.
 CATEGORY_REVENUE_SHARE_SQL = _P + f""", g AS (

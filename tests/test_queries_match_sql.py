@@ -76,7 +76,8 @@ ORDERED = {"layoffs_by_year", "entry_layoffs_by_year", "retail_monthly_revenue",
            "repeated_transaction_ids", "country_location_pairs", "layoffs_month_share",
            "layoffs_industry_share", "companies_by_country", "companies_by_industry",
            "industry_funding_rank", "repeat_customers", "company_trim_preview",
-           "customer_spend_rank", "gender_share"}
+           "customer_spend_rank", "gender_share", "category_gender_mix", "category_gender_share",
+           "category_gender_spend", "quantity_gender_share", "quantity_age_share", "age_gender_spend"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
