@@ -89,12 +89,13 @@ def layoffs_industry_share(clean_df: DataFrame) -> DataFrame:
 
 
 def _companies_by(clean_df: DataFrame, group: str) -> DataFrame:
-    per_group = analytics.distinct_per_group(clean_df, group, "company", collation=FOLDED,
-                                             out="num_of_companies")
+    # numerator and denominator read the same distinct (group, company) pairs
+    pairs = clean_df.select(group, "company").distinct()
+    per_group = analytics.distinct_from_pairs(pairs, group, "company", collation=FOLDED,
+                                              out="num_of_companies")
+    total = pairs.agg(F.count_distinct(fold("company"))).scalar()
     shared = per_group.withColumn(
-        "percentage_of_companies",
-        rounded_ratio("num_of_companies", _all_companies(clean_df), scale=0, factor=100),
-    )
+        "percentage_of_companies", rounded_ratio("num_of_companies", total, scale=0, factor=100))
     return shared.orderBy(F.col("num_of_companies").desc(), F.col(group).asc_nulls_first())
 
 
