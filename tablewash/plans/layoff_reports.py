@@ -440,3 +440,35 @@ WITH s AS (SELECT company AS spelling, count(*) AS row_count FROM layoffs
 g AS (SELECT spelling, row_count, min(spelling) OVER (PARTITION BY {sql_fold('spelling')}) AS company_label,
              count(*) OVER (PARTITION BY {sql_fold('spelling')}) AS variants FROM s)
 SELECT company_label, spelling, CAST(row_count AS BIGINT) AS row_count FROM g WHERE variants > 1"""
+
+
+# -- all reports over one cleaned table ------------------------------------------------
+
+#: Reports over the cleaned table, by output folder name.
+CLEAN_REPORTS = {
+    "layoffs_by_year": layoffs_by_year,
+    "layoffs_month_share": layoffs_month_share,
+    "layoff_months": layoff_months,
+    "company_count": company_count,
+    "layoffs_total": layoffs_total,
+    "layoffs_industry_share": layoffs_industry_share,
+    "companies_by_country": companies_by_country,
+    "companies_by_industry": companies_by_industry,
+    "industry_funding_rank": industry_funding_rank,
+    "approx_company_count": approx_company_count,
+    "approx_companies_by_country": approx_companies_by_country,
+}
+
+
+def write_layoff_reports(cleaned: DataFrame, folder: str) -> dict[str, str]:
+    """Write every cleaned-table report as Parquet under ``folder``; returns name -> path.
+
+    ``cleaned`` should be a stored table (for instance the one
+    :func:`tablewash.plans.layoffs.run_clean_layoffs` writes), so each report
+    is a column-pruned scan of it rather than a re-run of the cleaning.
+    """
+    paths = {}
+    for name, report in CLEAN_REPORTS.items():
+        paths[name] = f"{folder}/{name}"
+        report(cleaned).write.parquet(paths[name])
+    return paths

@@ -477,3 +477,40 @@ SELECT * FROM (VALUES (1, 'transaction_id', 'bigint', true), (2, 'customer_id',
   (6, 'quantity', 'int', true), (7, 'price_per_unit', 'decimal(12,2)', true),
   (8, 'total_amount', 'decimal(12,2)', true), (9, 'date', 'date', true), (10, 'age_group', 'string', true))
   AS t(ordinal, column_name, data_type, nullable)"""
+
+
+# -- all reports over one prepared table -----------------------------------------------
+
+#: Reports over the prepared table, by output folder name.
+PREPARED_REPORTS = {
+    "repeat_customers": repeat_customers,
+    "age_range": age_range,
+    "gender_share": gender_share,
+    "category_gender_mix": category_gender_mix,
+    "category_gender_share": category_gender_share,
+    "category_gender_spend": category_gender_spend,
+    "gender_spend": gender_spend,
+    "age_group_share": age_group_share,
+    "age_group_spend": age_group_spend,
+    "age_gender_spend": age_gender_spend,
+    "quantity_gender_share": quantity_gender_share,
+    "quantity_age_share": quantity_age_share,
+    "category_revenue_share": category_revenue_share,
+    "total_amount_mismatches": total_amount_mismatches,
+    "retail_monthly_revenue": retail_monthly_revenue,
+    "customer_spend_rank": customer_spend_rank,
+    "approx_monthly_customers": approx_monthly_customers,
+}
+
+
+def write_retail_reports(prepared: DataFrame, folder: str) -> dict[str, str]:
+    """Write every prepared-table report as Parquet under ``folder``; returns name -> path.
+
+    ``prepared`` should be the stored table written by
+    :func:`tablewash.plans.retail.run_prepare_retail`.
+    """
+    paths = {}
+    for name, report in PREPARED_REPORTS.items():
+        paths[name] = f"{folder}/{name}"
+        report(prepared).write.parquet(paths[name])
+    return paths
