@@ -46,31 +46,27 @@ def _number_in_pieces(keyed: DataFrame, groups: list[str], order: list[Column])
     group spans several contiguous pieces, and the piece index is stored with
     the rows (a checkpoint), so every later use sees the same pieces.  Rows are
     then numbered inside their piece.  Only the first group of a piece can have
-    rows in earlier pieces; a one-row-per-piece summary (bounded by the number
-    of pieces) gives that carry-over, which is broadcast and joined on the
-    piece id.
+    rows in earlier pieces.  A one-row-per-piece summary (bounded by the number
+    of pieces: first and last group, rows of the last group) gives that
+    carry-over, which is broadcast and joined on the piece id.
     """
     spark = keyed.sparkSession
     n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_order = [F.col(g).asc_nulls_last() for g in groups]
+    # NULLs first everywhere, the order in which struct keys compare below
+    group_order = [F.col(g).asc_nulls_first() for g in groups]
     ranged = keyed.repartitionByRange(n_pieces, *group_order, *order)
     stored = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
-    in_piece = Window.partitionBy("_piece").orderBy(*group_order)
-    in_group = Window.partitionBy("_piece", *groups)
-    numbered = (stored
-                .withColumn("_gord", F.dense_rank().over(in_piece))
-                .withColumn("_before", F.coalesce(F.sum("_copies").over(
-                    in_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                .withColumn("_grows", F.sum("_copies").over(in_group)))
     key = F.struct(*[F.col(g) for g in groups])
-    summary = numbered.groupBy("_piece").agg(
-        F.max("_gord").alias("_ngroups"),
-        F.min_by(key, "_gord").alias("_first_key"),
-        F.max_by(key, "_gord").alias("_last_key"),
-        F.max_by("_grows", "_gord").alias("_last_rows"))
-    summary = summary.withColumn("_prev_key", F.lag("_last_key").over(Window.orderBy("_piece")))
+
+    ends = stored.groupBy("_piece").agg(F.min(key).alias("_first_key"), F.max(key).alias("_last_key"))
+    last_rows = (stored.join(F.broadcast(ends.select("_piece", "_last_key")), "_piece")
+                 .filter(key.eqNullSafe(F.col("_last_key")))
+                 .groupBy("_piece").agg(F.sum("_copies").alias("_last_rows")))
+    summary = ends.join(last_rows, "_piece").withColumn(
+        "_prev_key", F.lag("_last_key").over(Window.orderBy("_piece")))
     summary = summary.select(
-        "_piece", "_ngroups", "_last_rows",
+        "_piece", "_last_rows",
+        F.col("_first_key").eqNullSafe(F.col("_last_key")).alias("_single"),
         (F.col("_prev_key").isNotNull() & F.col("_prev_key").eqNullSafe(F.col("_first_key")))
         .alias("_continues"))
     carry, last_total = {}, 0
@@ -78,7 +74,14 @@ def _number_in_pieces(keyed: DataFrame, groups: list[str], order: list[Column])
         into_first = last_total if row["_continues"] else 0
         if into_first:
             carry[row["_piece"]] = into_first
-        last_total = row["_last_rows"] + (into_first if row["_ngroups"] == 1 else 0)
+        last_total = row["_last_rows"] + (into_first if row["_single"] else 0)
+
+    in_piece = Window.partitionBy("_piece").orderBy(*group_order)
+    in_group = Window.partitionBy("_piece", *groups).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    numbered = (stored
+                .withColumn("_gord", F.dense_rank().over(in_piece))
+                .withColumn("_before", F.coalesce(F.sum("_copies").over(in_group), F.lit(0))))
     if not carry:
         return numbered.withColumn("_first", (F.col("_before") + 1).cast("int"))
     # at most one row per piece, so the broadcast has a proven size bound
