@@ -71,7 +71,7 @@ CASES = {
     "repeated_transaction_ids": (rr.run_repeated_transaction_ids, rr.REPEATED_TRANSACTION_IDS_SQL),
 }
 
-#: Queries whose contract fixes the row order, checked as sequences.
+#: Queries whose row order is part of their result, checked as sequences.
 ORDERED = {"layoffs_by_year", "entry_layoffs_by_year", "retail_monthly_revenue",
            "repeated_transaction_ids", "country_location_pairs", "layoffs_month_share",
            "layoffs_industry_share", "companies_by_country", "companies_by_industry",
