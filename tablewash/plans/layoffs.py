@@ -121,9 +121,16 @@ def drop_unmeasured(df: DataFrame) -> DataFrame:
     return clean.drop_all_null(df, MEASURES)
 
 
-def fix_locations(df: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Step 9: replace mis-encoded location spellings, matched as stored."""
-    return clean.replace_values(df, "location", fixes, "bad_location", "good_location")
+def fix_locations(df: DataFrame, fixes: DataFrame, collation: str | None = None) -> DataFrame:
+    """Step 9: replace mis-encoded location spellings.
+
+    Matched as stored by default; the cleaning job matches under the same
+    case- and accent-insensitive comparison as its other steps.
+    """
+    if collation is None:
+        return clean.replace_values(df, "location", fixes, "bad_location", "good_location")
+    return clean.override_values(df, "location", "location", fixes, "bad_location", "good_location",
+                                 collation=collation)
 
 
 def clean_before_drop(src: LayoffSources, full_key: bool = False,
@@ -148,7 +155,7 @@ def clean_layoffs(src: LayoffSources, full_key: bool = False, materialized: bool
     once (see :func:`clean_before_drop`); otherwise the result is one lazy plan.
     """
     out = drop_unmeasured(clean_before_drop(src, full_key, materialized))
-    return fix_locations(out, src.location_fixes).select(*LAYOFFS_COLUMNS)
+    return fix_locations(out, src.location_fixes, FOLDED).select(*LAYOFFS_COLUMNS)
 
 
 def date_errors(raw: DataFrame) -> DataFrame:
@@ -192,7 +199,8 @@ def run_clean_layoffs(spark: SparkSession, src: LayoffSources, folder: str,
     src.layoffs.write.parquet(f"{folder}/backup")
     backup = spark.read.parquet(f"{folder}/backup")
     staged = materialize(parse_dates(standardize_labels(remove_duplicates(backup, full_key))))
-    finished = fix_locations(drop_unmeasured(fill_industry(staged, src.overrides)), src.location_fixes)
+    finished = fix_locations(drop_unmeasured(fill_industry(staged, src.overrides)), src.location_fixes,
+                             FOLDED)
     finished.select(*LAYOFFS_COLUMNS).write.parquet(f"{folder}/cleaned")
     cleaned = spark.read.parquet(f"{folder}/cleaned")
     counts = profile.row_count_audit({"raw": backup, "deduplicated": staged, "final": cleaned})
@@ -342,13 +350,14 @@ WITH numbered AS (
 
 
 def _clean_sql(keys: list[str]) -> str:
-    return _clean_ctes(keys) + """, measured AS (
+    return _clean_ctes(keys) + f""", measured AS (
   SELECT * FROM overridden WHERE total_laid_off IS NOT NULL OR percentage_laid_off IS NOT NULL
 )
 SELECT m.company, coalesce(f.good_location, m.location) AS location, m.industry, m.total_laid_off,
        m.percentage_laid_off, m.date, m.stage, m.country, m.funds_raised_millions
-FROM measured m LEFT JOIN (SELECT bad_location, min(good_location) AS good_location
-                           FROM location_fixes GROUP BY 1) f ON m.location = f.bad_location
+FROM measured m LEFT JOIN (SELECT {sql_fold('bad_location')} AS fb,
+                                  arg_min(good_location, bad_location) AS good_location
+                           FROM location_fixes GROUP BY 1) f ON {sql_fold('m.location')} = f.fb
 """
 
 

@@ -154,3 +154,20 @@ def test_numbering_splits_a_hot_group_across_tasks(spark):
     assert hot == list(range(1, 404))
     nulls = sorted((r.ID, r.date) for r in split.collect() if r.company is None)
     assert nulls == [(1, "a"), (2, "b")]
+
+
+def test_location_fixes_fold_in_the_cleaning_job_only(spark):
+    from tablewash.plans import layoffs
+    from tablewash.sources.schemas import LAYOFFS_SCHEMA
+
+    # mis-encoded spellings made up for the test
+    raw = spark.createDataFrame([
+        ("Acme", "LozÃ©burg", "Retail", 5, None, "3/6/2022", "Seed", "X", 1),
+        ("Beta", "LOZÃ©BURG", "Retail", 5, None, "3/6/2022", "Seed", "X", 1),
+    ], LAYOFFS_SCHEMA)
+    fixes = spark.createDataFrame([("LozÃ©burg", "Lozéburg")], "bad_location string, good_location string")
+    overrides = spark.createDataFrame([], "company string, industry string")
+    cleaned = layoffs.clean_layoffs(layoffs.LayoffSources(raw, overrides, fixes), materialized=False)
+    assert sorted(r.location for r in cleaned.collect()) == ["Lozéburg", "Lozéburg"]
+    as_stored = layoffs.fix_locations(raw, fixes)
+    assert sorted(r.location for r in as_stored.collect()) == ["LOZÃ©BURG", "Lozéburg"]
