@@ -9,7 +9,7 @@ from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import US_DATE, month_key, parse_date
@@ -74,10 +74,6 @@ def company_count(clean_df: DataFrame) -> DataFrame:
     return spellings.agg(F.count_distinct(fold("company")).alias("total_companies"))
 
 
-def _all_companies(clean_df: DataFrame):
-    return clean_df.select("company").distinct().agg(F.count_distinct(fold("company"))).scalar()
-
-
 def layoffs_industry_share(clean_df: DataFrame) -> DataFrame:
     """``industry, total_layoffs, percentage`` over rows with a head count."""
     counted = clean_df.filter(F.col("total_laid_off").isNotNull())
@@ -89,13 +85,22 @@ def layoffs_industry_share(clean_df: DataFrame) -> DataFrame:
 
 
 def _companies_by(clean_df: DataFrame, group: str) -> DataFrame:
-    # numerator and denominator read the same distinct (group, company) pairs
+    """Distinct companies per folded group and their share of all distinct companies.
+
+    One ``rollup`` over the distinct stored (group, company) pairs yields the
+    per-group counts and the grand total together, so the denominator needs
+    no second pass over the table.
+    """
     pairs = clean_df.select(group, "company").distinct()
-    per_group = analytics.distinct_from_pairs(pairs, group, "company", collation=FOLDED,
-                                              out="num_of_companies")
-    total = pairs.agg(F.count_distinct(fold("company"))).scalar()
-    shared = per_group.withColumn(
-        "percentage_of_companies", rounded_ratio("num_of_companies", total, scale=0, factor=100))
+    rolled = pairs.rollup(fold(group).alias("_g")).agg(
+        F.min(group).alias(group),
+        F.count_distinct(fold("company")).alias("num_of_companies"),
+        F.grouping_id().alias("_level"))
+    total = F.max(F.when(F.col("_level") == 1, F.col("num_of_companies"))).over(Window.partitionBy())
+    shared = (rolled.withColumn("_total", total).filter(F.col("_level") == 0)
+              .select(group, "num_of_companies",
+                      rounded_ratio("num_of_companies", "_total", scale=0, factor=100)
+                      .alias("percentage_of_companies")))
     return shared.orderBy(F.col("num_of_companies").desc(), F.col(group).asc_nulls_first())
 
 
