@@ -13,7 +13,7 @@ ALPHABET = ["a", "A", "á", "b", "B", " "]
 TEXT = st.one_of(st.none(), st.text(alphabet=ALPHABET, min_size=0, max_size=3))
 ROWS = st.lists(st.tuples(TEXT, st.one_of(st.none(), st.integers(0, 2)), TEXT), min_size=0, max_size=40)
 SCHEMA = "k string, n int, v string"
-SETTINGS = settings(max_examples=12, deadline=None,
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
