@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tablewash.plans import layoffs as job
 
-#: Hashed feature dimension.
-NUM_FEATURES = 1 << 18
+#: Hashed feature dimension.  Training keeps one dense vector of this size per
+#: industry in every task, so it stays small: 2^14 doubles x industries is a few MB.
+NUM_FEATURES = 1 << 14
 
 
 def _words(c: str, tag: str) -> Column:
