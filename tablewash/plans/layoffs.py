@@ -154,8 +154,8 @@ def clean_layoffs(src: LayoffSources, full_key: bool = False, materialized: bool
     With ``materialized`` the deduplicated, standardized rows are checkpointed
     once (see :func:`clean_before_drop`); otherwise the result is one lazy plan.
     """
-    out = drop_unmeasured(clean_before_drop(src, full_key, materialized))
-    return fix_locations(out, src.location_fixes, FOLDED).select(*LAYOFFS_COLUMNS)
+    staged = parse_dates(standardize_labels(remove_duplicates(src.layoffs, full_key)))
+    return finish_cleaning(materialize(staged) if materialized else staged, src)
 
 
 def date_errors(raw: DataFrame) -> DataFrame:
@@ -163,12 +163,23 @@ def date_errors(raw: DataFrame) -> DataFrame:
     return raw.filter(is_unparsable("date", US_DATE))
 
 
+def finish_cleaning(staged: DataFrame, src: LayoffSources) -> DataFrame:
+    """Steps 6-9 over deduplicated, standardized, dated rows (nine columns, raw order)."""
+    out = drop_unmeasured(fill_industry(staged, src.overrides))
+    return fix_locations(out, src.location_fixes, FOLDED).select(*LAYOFFS_COLUMNS)
+
+
 def row_counts(src: LayoffSources, full_key: bool = False) -> DataFrame:
-    """``stage, row_count`` for raw, deduplicated and final."""
+    """``stage, row_count`` for raw, deduplicated and final.
+
+    The deduplicated rows are checkpointed once and serve both the middle
+    count and the rest of the cleaning.
+    """
+    staged = materialize(parse_dates(standardize_labels(remove_duplicates(src.layoffs, full_key))))
     return profile.row_count_audit({
         "raw": src.layoffs,
-        "deduplicated": remove_duplicates(src.layoffs, full_key),
-        "final": clean_layoffs(src, full_key),
+        "deduplicated": staged,
+        "final": finish_cleaning(staged, src),
     })
 
 
@@ -199,9 +210,7 @@ def run_clean_layoffs(spark: SparkSession, src: LayoffSources, folder: str,
     src.layoffs.write.parquet(f"{folder}/backup")
     backup = spark.read.parquet(f"{folder}/backup")
     staged = materialize(parse_dates(standardize_labels(remove_duplicates(backup, full_key))))
-    finished = fix_locations(drop_unmeasured(fill_industry(staged, src.overrides)), src.location_fixes,
-                             FOLDED)
-    finished.select(*LAYOFFS_COLUMNS).write.parquet(f"{folder}/cleaned")
+    finish_cleaning(staged, src).write.parquet(f"{folder}/cleaned")
     cleaned = spark.read.parquet(f"{folder}/cleaned")
     counts = profile.row_count_audit({"raw": backup, "deduplicated": staged, "final": cleaned})
     counts.write.parquet(f"{folder}/row_counts")
