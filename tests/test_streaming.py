@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewash.plans import layoff_reports, layoffs, retail, retail_reports
@@ -52,9 +53,11 @@ def test_prepare_retail_stream_survives_restart(spark, sf001):
     assert as_bag(got.collect()) == as_bag(retail.prepare_retail(raw).collect())
 
 
-def test_running_reports_survive_restart(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/retail_transactions.parquet")
-    lay = spark.read.parquet(f"{sf001}/layoffs.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_running_reports_survive_restart(spark, folder, sf001, odd_dir):
+    source = sf001 if folder == "sf0.01" else odd_dir
+    raw = spark.read.parquet(f"{source}/retail_transactions.parquet")
+    lay = spark.read.parquet(f"{source}/layoffs.parquet")
     root, landing, inbox = _folders()
     _, lay_landing, lay_inbox = _folders()
     files = _split(raw, landing, 3)
@@ -74,8 +77,9 @@ def test_running_reports_survive_restart(spark, sf001):
         layoff_reports.entry_layoffs_by_year(lay).collect()
 
 
-def test_clean_layoffs_stream_matches_batch(spark, sf001):
-    src = layoffs.read_sources(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_layoffs_stream_matches_batch(spark, folder, sf001, odd_dir):
+    src = layoffs.read_sources(spark, sf001 if folder == "sf0.01" else odd_dir)
     root, landing, inbox = _folders()
     files = _split(src.layoffs, landing, 3)
     _arrive(files, inbox, 2)
