@@ -23,6 +23,7 @@ kept for every key seen.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,12 +68,23 @@ def run_updates(stream: DataFrame, out: str, checkpoint: str, available_now: boo
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value per key: the row of the highest batch id (a grouped ``max_by``)."""
-    changes = spark.read.parquet(out)
-    latest = changes.groupBy(*keys).agg(
-        *[F.max_by(v, "batch_id").alias(v) for v in values])
-    return latest
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet output, or an empty table if no batch has written any yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_per_key(spark: SparkSession, out: str, keys: list[str], values: list[str],
+                   schema: str) -> DataFrame:
+    """Current value per key: the row of the highest batch id (a grouped ``max_by``).
+
+    ``schema`` describes the change rows (keys, values and ``batch_id``), for
+    a stream that has not run a batch yet.
+    """
+    changes = _read_or_empty(spark, out, schema)
+    return changes.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
 # -- prepared retail, appended exactly once -----------------------------------------
@@ -89,7 +101,15 @@ def run_stream_prepare_retail(spark: SparkSession, source_dir: str) -> DataFrame
     folder = run_folder(spark, "stream_prepare_retail")
     _run(prepare_retail_stream(spark, file_pattern(source_dir, "retail_transactions"),
                                f"{folder}/prepared", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/prepared")
+    return read_prepared(spark, f"{folder}/prepared")
+
+
+def read_prepared(spark: SparkSession, out: str) -> DataFrame:
+    """The prepared rows appended so far."""
+    return _read_or_empty(spark, out, ("transaction_id bigint, customer_id string, gender string, "
+                                       "age int, product_category string, quantity int, "
+                                       "price_per_unit decimal(12,2), total_amount decimal(12,2), "
+                                       "date date, age_group string"))
 
 
 # -- yearly layoff totals, exact repeats once ----------------------------------------
@@ -105,7 +125,8 @@ def layoffs_by_year_stream(spark: SparkSession, pattern: str, out: str, checkpoi
 
 
 def read_layoffs_by_year(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["the_year"], ["total_layoffs"]).orderBy("the_year")
+    return latest_per_key(spark, out, ["the_year"], ["total_layoffs"],
+                          "the_year int, total_layoffs bigint, batch_id int").orderBy("the_year")
 
 
 def run_stream_layoffs_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +149,8 @@ def category_revenue_stream(spark: SparkSession, pattern: str, out: str, checkpo
 
 def read_category_revenue(spark: SparkSession, out: str) -> DataFrame:
     """Fold spellings into category groups and add the share of all revenue."""
-    current = latest_per_key(spark, out, ["product_category"], ["total", "rows"])
+    current = latest_per_key(spark, out, ["product_category"], ["total", "rows"],
+                             "product_category string, total decimal(22,2), rows bigint, batch_id int")
     grouped = analytics.labelled_aggregate(current, ["product_category"], folded=["product_category"],
                                            collation=FOLDED, sums=["total"], rows=None)
     grouped = grouped.withColumnRenamed("sum_total", "total")
@@ -155,7 +177,8 @@ def repeat_customers_stream(spark: SparkSession, pattern: str, out: str, checkpo
 
 
 def read_repeat_customers(spark: SparkSession, out: str) -> DataFrame:
-    current = latest_per_key(spark, out, ["customer_id"], ["rows"])
+    current = latest_per_key(spark, out, ["customer_id"], ["rows"],
+                             "customer_id string, rows bigint, batch_id int")
     grouped = analytics.labelled_aggregate(current, ["customer_id"], folded=["customer_id"],
                                            collation=FOLDED, sums=["rows"], rows=None)
     return grouped.select("customer_id", F.col("sum_rows").alias("num_of_transactions")).filter(
@@ -190,7 +213,10 @@ def clean_layoffs_stream(spark: SparkSession, pattern: str, folder: str, overrid
 
 def read_clean_layoffs(spark: SparkSession, folder: str) -> DataFrame:
     """The latest rebuilt version of the cleaned table."""
-    versions = spark.read.parquet(f"{folder}/cleaned")
+    clean_schema = ("company string, location string, industry string, total_laid_off int, "
+                    "percentage_laid_off string, date date, stage string, country string, "
+                    "funds_raised_millions int, batch_id int")
+    versions = _read_or_empty(spark, f"{folder}/cleaned", clean_schema)
     latest = versions.agg(F.max("batch_id")).scalar()
     return versions.filter(F.col("batch_id") == latest).drop("batch_id")
 

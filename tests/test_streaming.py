@@ -93,3 +93,14 @@ def test_clean_layoffs_stream_matches_batch(spark, folder, sf001, odd_dir):
 def test_stream_schemas_are_declared():
     assert LAYOFFS_SCHEMA.fieldNames()[5] == "date"
     assert RETAIL_SCHEMA["price_per_unit"].dataType.simpleString() == "decimal(12,2)"
+
+
+def test_streams_over_an_empty_landing_folder(spark):
+    root, _, inbox = _folders()
+    pattern = f"{inbox}/*.parquet"
+    jobs.repeat_customers_stream(spark, pattern, f"{root}/rc", f"{root}/rc_ck").awaitTermination()
+    jobs.layoffs_by_year_stream(spark, pattern, f"{root}/ly", f"{root}/ly_ck").awaitTermination()
+    jobs.prepare_retail_stream(spark, pattern, f"{root}/pr", f"{root}/pr_ck").awaitTermination()
+    assert jobs.read_repeat_customers(spark, f"{root}/rc").count() == 0
+    assert jobs.read_layoffs_by_year(spark, f"{root}/ly").count() == 0
+    assert jobs.read_prepared(spark, f"{root}/pr").count() == 0
