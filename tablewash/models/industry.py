@@ -76,11 +76,19 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def predict_missing_industry(clean_df: DataFrame) -> DataFrame:
-    """Every unlabelled report with a predicted industry, trained on the labelled ones."""
-    model = train(labelled(clean_df))
-    out = predict(model, unlabelled(clean_df))
-    return out.select("company", "location", "country", "stage", "date", "predicted_industry",
-                      F.round("probability", 4).alias("probability"))
+    """Every unlabelled report with a predicted industry, trained on the labelled ones.
+
+    With no labelled report there is nothing to learn from, and the
+    unlabelled reports are listed with NULL predictions.
+    """
+    cols = ["company", "location", "country", "stage", "date"]
+    train_rows = labelled(clean_df)
+    if train_rows.isEmpty():
+        return unlabelled(clean_df).select(
+            *cols, F.lit(None).cast("string").alias("predicted_industry"),
+            F.lit(None).cast("double").alias("probability"))
+    out = predict(train(train_rows), unlabelled(clean_df))
+    return out.select(*cols, "predicted_industry", F.round("probability", 4).alias("probability"))
 
 
 def run_predict_missing_industry(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,3 +36,12 @@ def test_near_duplicate_companies(spark):
     assert groups == {"acme": {"Acme Inc.", "ACME", " Acme", "Acme"},
                       "zolskitchen": {"Zol's Kitchen", "Zols Kitchen"}}
     assert {r.company_label for r in out if r.match_key == "acme"} == {" Acme"}
+
+
+def test_prediction_without_labelled_rows(spark):
+    from tablewash.sources.schemas import LAYOFFS_SCHEMA
+
+    rows = [("Acme", "Oslo", None, 1, None, None, "Seed", "X", 1)]
+    clean = spark.createDataFrame(rows, LAYOFFS_SCHEMA)
+    out = industry.predict_missing_industry(clean).collect()
+    assert [(r.company, r.predicted_industry) for r in out] == [("Acme", None)]
