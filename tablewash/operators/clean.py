@@ -267,8 +267,9 @@ def override_values(
     """Set ``col`` from a lookup on ``key``, replacing any value (a manual fix list).
 
     Keys that collate equal are reduced to the binary-smallest one.  A lookup of
-    at most ``inline_limit`` rows (counted first) becomes a CASE expression, so
-    the large side is neither shuffled nor joined; a larger one is a left join.
+    at most ``inline_limit`` rows (checked by fetching at most one row more)
+    becomes a CASE expression, so the large side is neither shuffled nor
+    joined; a larger one is a left join.
     """
     require_columns(df, [col, key])
     folded_key = fold(lookup_key, collation)
@@ -278,8 +279,10 @@ def override_values(
         .agg(F.min_by(F.col(lookup_value), F.col(lookup_key)).alias("_value"),
              F.min(lookup_key).alias("_key"))
     )
-    if reduced.count() <= inline_limit:
-        pairs = sorted(reduced.select("_key", "_value").collect(), key=lambda r: r["_key"])
+    # one job fetches at most inline_limit + 1 rows: enough to know whether to inline
+    head = reduced.select("_key", "_value").limit(inline_limit + 1).collect()
+    if len(head) <= inline_limit:
+        pairs = sorted(head, key=lambda r: r["_key"])
         expr: Column | None = None
         target = fold(key, collation)
         for r in pairs:
