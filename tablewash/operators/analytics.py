@@ -88,9 +88,12 @@ def with_share(grouped: DataFrame, value: str, out: str, *, scale: int,
     """
     if total is None:
         total = F.sum(value).over(Window.partitionBy(*within))
-    return grouped.withColumn(
-        out, rounded_ratio(value, total, scale=scale, factor=100, places=places, precision=precision)
-    )
+    # the total is a column of its own, so it is computed once per row
+    with_total = grouped.withColumn("_share_total", total)
+    return with_total.withColumn(
+        out, rounded_ratio(value, "_share_total", scale=scale, factor=100, places=places,
+                           precision=precision)
+    ).drop("_share_total")
 
 
 def mean_of(sum_col: str, count_col: str, *, scale: int = 6, places: int = 2,
