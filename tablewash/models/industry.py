@@ -92,4 +92,7 @@ def predict_missing_industry(clean_df: DataFrame) -> DataFrame:
 
 
 def run_predict_missing_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every unlabelled report with a predicted industry, trained on the labelled ones, over the
+    feeds in ``source_dir``.
+    """
     return predict_missing_industry(job.clean_layoffs(job.read_sources(spark, source_dir)))

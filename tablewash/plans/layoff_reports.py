@@ -216,95 +216,150 @@ def company_name_variants(raw: DataFrame) -> DataFrame:
 # -- queries over a folder of feeds ---------------------------------------------------
 
 def run_layoffs_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``the_year, total_layoffs`` per calendar year of a non-NULL date, ascending, over the feeds
+    in ``source_dir``.
+    """
     return layoffs_by_year(_clean(spark, source_dir))
 
 
 def run_entry_layoffs_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly totals straight from the raw feed: exact repeats once, dates parsed, over the feeds
+    in ``source_dir``.
+    """
     return entry_layoffs_by_year(_raw(spark, source_dir))
 
 
 def run_layoffs_month_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``the_month_year, total_layoffs, percentage`` of all dated layoffs; by share, over the feeds
+    in ``source_dir``.
+    """
     return layoffs_month_share(_clean(spark, source_dir))
 
 
 def run_layoff_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``yyyy-MM`` month of every cleaned row, NULLs and repeats kept, over the feeds in
+    ``source_dir``.
+    """
     return layoff_months(_clean(spark, source_dir))
 
 
 def run_layoffs_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grand total of people laid off, undated rows included, over the feeds in ``source_dir``."""
     return layoffs_total(_clean(spark, source_dir))
 
 
 def run_company_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-NULL companies, ignoring case and accents, over the feeds in ``source_dir``."""
     return company_count(_clean(spark, source_dir))
 
 
 def run_layoffs_industry_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``industry, total_layoffs, percentage`` over rows with a head count, over the feeds in
+    ``source_dir``.
+    """
     return layoffs_industry_share(_clean(spark, source_dir))
 
 
 def run_companies_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``country, num_of_companies, percentage_of_companies``; shares may sum above 100, over the
+    feeds in ``source_dir``.
+    """
     return companies_by_country(_clean(spark, source_dir))
 
 
 def run_companies_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``industry, num_of_companies, percentage_of_companies``; shares may sum above 100, over the
+    feeds in ``source_dir``.
+    """
     return companies_by_industry(_clean(spark, source_dir))
 
 
 def run_industry_funding_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funds per distinct company in each industry, rounded, dense-ranked descending, over the
+    feeds in ``source_dir``.
+    """
     return industry_funding_rank(_clean(spark, source_dir))
 
 
 def run_approx_company_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct companies (collation-aware hashing), over the feeds in
+    ``source_dir``.
+    """
     return approx_company_count(_clean(spark, source_dir))
 
 
 def run_approx_companies_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct companies per country group, from mergeable sketches, over the feeds in
+    ``source_dir``.
+    """
     return approx_companies_by_country(_clean(spark, source_dir))
 
 
 def run_describe_layoff_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the raw layoffs feed in ``source_dir`` with their types."""
     return describe_columns(_raw(spark, source_dir))
 
 
 def run_distinct_layoff_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``column_name, value``: distinct stored values of the text columns, over the feeds in
+    ``source_dir``.
+    """
     return distinct_layoff_values(_raw(spark, source_dir))
 
 
 def run_crypto_industry_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows whose industry starts with 'Crypto', ignoring case and accents, over the feeds in
+    ``source_dir``.
+    """
     return crypto_industry_rows(_raw(spark, source_dir))
 
 
 def run_override_company_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows of the companies in the manual override list, over the feeds in ``source_dir``."""
     src = job.read_sources(spark, source_dir)
     return override_company_rows(src.layoffs, src.overrides)
 
 
 def run_missing_industry_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows whose industry is NULL or exactly '', over the feeds in ``source_dir``."""
     return missing_industry_rows(_raw(spark, source_dir))
 
 
 def run_layoff_missing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per column; '' and 0 count as missing, over the feeds in ``source_dir``."""
     return layoff_missing_counts(_raw(spark, source_dir))
 
 
 def run_layoff_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL share of the profiled columns before unmeasured rows are dropped, over the feeds in
+    ``source_dir``.
+    """
     return layoff_missing_profile(job.clean_before_drop(job.read_sources(spark, source_dir)))
 
 
 def run_date_donor_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each row without a valid date paired with every row that could lend one, over the feeds in
+    ``source_dir``.
+    """
     return date_donor_pairs(job.standardize_labels(_raw(spark, source_dir)))
 
 
 def run_industry_donor_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each row without an industry paired with every same-company, same-location row with one,
+    over the feeds in ``source_dir``.
+    """
     return industry_donor_pairs(job.standardize_labels(_raw(spark, source_dir)))
 
 
 def run_country_location_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct stored ``(country, location)`` pairs, ordered, over the feeds in ``source_dir``."""
     return country_location_pairs(_raw(spark, source_dir))
 
 
 def run_company_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies spelled several ways that are one name ignoring case and accents, over the feeds
+    in ``source_dir``.
+    """
     return company_name_variants(_raw(spark, source_dir))
 
 

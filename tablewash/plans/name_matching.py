@@ -56,6 +56,9 @@ def near_duplicate_companies(raw: DataFrame) -> DataFrame:
 
 
 def run_near_duplicate_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``match_key, company_label, spelling, row_count, groups`` for probable duplicates, over the
+    feeds in ``source_dir``.
+    """
     return near_duplicate_companies(load_table(spark, source_dir, "layoffs"))
 
 

@@ -93,14 +93,17 @@ def clone_retail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_invalid_age_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions whose age has no band, over the feed in ``source_dir``."""
     return invalid_ages(prepared_from(spark, source_dir))
 
 
 def run_retail_date_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw transactions whose present sale date does not parse, over the feed in ``source_dir``."""
     return date_errors(read_raw(spark, source_dir))
 
 
 def run_retail_date_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw sale date text beside the date it parses to, over the feed in ``source_dir``."""
     raw = read_raw(spark, source_dir)
     return raw.select(F.col("sale_date").alias("date_text"),
                       parse_date("sale_date", ISO_DATE).alias("cleaned_date"))

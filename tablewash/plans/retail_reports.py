@@ -221,86 +221,139 @@ def _prepared(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``customer_id, num_of_transactions`` for customers with more than one row, over the feeds in
+    ``source_dir``.
+    """
     return repeat_customers(_prepared(spark, source_dir))
 
 
 def run_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``minimum, maximum, age_range`` over non-NULL ages, over the feeds in ``source_dir``."""
     return age_range(_prepared(spark, source_dir))
 
 
 def run_gender_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions per gender as a share of all rows, NULL genders in the denominator only, over
+    the feeds in ``source_dir``.
+    """
     return gender_share(_prepared(spark, source_dir))
 
 
 def run_category_gender_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gender mix within each category, NULL groups kept, over the feeds in ``source_dir``."""
     return category_gender_mix(_prepared(spark, source_dir))
 
 
 def run_category_gender_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gender share within each category after removing rows lacking either, over the feeds in
+    ``source_dir``.
+    """
     return category_gender_share(_prepared(spark, source_dir))
 
 
 def run_category_gender_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean spend per gender in each category as a share of the category's summed means, over the
+    feeds in ``source_dir``.
+    """
     return category_gender_spend(_prepared(spark, source_dir))
 
 
 def run_gender_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each gender's mean spend, rounded to 2 places, as a share of the summed rounded means, over
+    the feeds in ``source_dir``.
+    """
     return gender_spend(_prepared(spark, source_dir))
 
 
 def run_age_group_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions per band computed from age, as a share of all rows (NULL ages included), over
+    the feeds in ``source_dir``.
+    """
     return age_group_share(_prepared(spark, source_dir))
 
 
 def run_age_group_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean spend per band (NULL band kept) as a share of the summed band means, over the feeds in
+    ``source_dir``.
+    """
     return age_group_spend(_prepared(spark, source_dir))
 
 
 def run_age_gender_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded mean spend per gender within each band, as a share of the band's summed means, over
+    the feeds in ``source_dir``.
+    """
     return age_gender_spend(_prepared(spark, source_dir))
 
 
 def run_quantity_gender_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gender share of transactions per quantity, 4 places, NULL groups kept, over the feeds in
+    ``source_dir``.
+    """
     return quantity_gender_share(_prepared(spark, source_dir))
 
 
 def run_quantity_age_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Band share of transactions per quantity, 4 places, NULL groups kept, over the feeds in
+    ``source_dir``.
+    """
     return quantity_age_share(_prepared(spark, source_dir))
 
 
 def run_category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category and its share of all revenue, NULL category kept, over the feeds in
+    ``source_dir``.
+    """
     return category_revenue_share(_prepared(spark, source_dir))
 
 
 def run_total_amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose total differs from quantity × unit price by more than one cent, over the feeds in
+    ``source_dir``.
+    """
     return total_amount_mismatches(_prepared(spark, source_dir))
 
 
 def run_retail_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions and revenue per ``yyyy-MM`` month of the parsed date, over the feeds in
+    ``source_dir``.
+    """
     return retail_monthly_revenue(_prepared(spark, source_dir))
 
 
 def run_customer_spend_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per distinct customer in each category, rounded to cents, dense-ranked, over the feeds
+    in ``source_dir``.
+    """
     return customer_spend_rank(_prepared(spark, source_dir))
 
 
 def run_approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per month (collation-aware hashing), over the
+    feeds in ``source_dir``.
+    """
     return approx_monthly_customers(_prepared(spark, source_dir))
 
 
 def run_distinct_retail_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct stored values of gender and product category, over the feeds in ``source_dir``."""
     return distinct_retail_values(job.read_raw(spark, source_dir))
 
 
 def run_describe_prepared_retail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the prepared retail table, built from ``source_dir``, with their types."""
     return describe_columns(_prepared(spark, source_dir))
 
 
 def run_retail_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL share of every raw column and the 70% drop flag, over the feeds in ``source_dir``."""
     return retail_missing_profile(job.read_raw(spark, source_dir))
 
 
 def run_repeated_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids sent more than once, with their occurrence counts, over the feeds in
+    ``source_dir``.
+    """
     return repeated_transaction_ids(job.read_raw(spark, source_dir))
 
 

@@ -98,6 +98,7 @@ def prepare_retail_stream(spark: SparkSession, pattern: str, out: str, checkpoin
 
 
 def run_stream_prepare_retail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the retail feed in ``source_dir`` into a fresh run folder; the prepared rows."""
     folder = run_folder(spark, "stream_prepare_retail")
     _run(prepare_retail_stream(spark, file_pattern(source_dir, "retail_transactions"),
                                f"{folder}/prepared", f"{folder}/checkpoint"))
@@ -130,6 +131,7 @@ def read_layoffs_by_year(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_stream_layoffs_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the layoffs feed in ``source_dir``; the yearly totals once it is processed."""
     folder = run_folder(spark, "stream_layoffs_by_year")
     _run(layoffs_by_year_stream(spark, file_pattern(source_dir, "layoffs"),
                                 f"{folder}/updates", f"{folder}/checkpoint"))
@@ -160,6 +162,7 @@ def read_category_revenue(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_stream_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the retail feed in ``source_dir``; revenue and share per category group."""
     folder = run_folder(spark, "stream_category_revenue")
     _run(category_revenue_stream(spark, file_pattern(source_dir, "retail_transactions"),
                                  f"{folder}/updates", f"{folder}/checkpoint"))
@@ -187,6 +190,7 @@ def read_repeat_customers(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_stream_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the retail feed in ``source_dir``; customers with more than one transaction."""
     folder = run_folder(spark, "stream_repeat_customers")
     _run(repeat_customers_stream(spark, file_pattern(source_dir, "retail_transactions"),
                                  f"{folder}/updates", f"{folder}/checkpoint"))
@@ -222,6 +226,9 @@ def read_clean_layoffs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_clean_layoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the layoffs feed in ``source_dir`` through the cleaning job; the latest cleaned
+    table.
+    """
     folder = run_folder(spark, "stream_clean_layoffs")
     src = layoffs.read_sources(spark, source_dir)
     _run(clean_layoffs_stream(spark, file_pattern(source_dir, "layoffs"), folder,
