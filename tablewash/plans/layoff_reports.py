@@ -29,6 +29,11 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return job.clean_layoffs(job.read_sources(spark, source_dir))
 
 
+def _clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    # for reports that never read the industry (see clean_layoffs_without_industry)
+    return job.clean_layoffs_without_industry(job.read_sources(spark, source_dir))
+
+
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, source_dir, "layoffs")
 
@@ -219,7 +224,7 @@ def run_layoffs_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """``the_year, total_layoffs`` per calendar year of a non-NULL date, ascending, over the feeds
     in ``source_dir``.
     """
-    return layoffs_by_year(_clean(spark, source_dir))
+    return layoffs_by_year(_clean_rows(spark, source_dir))
 
 
 def run_entry_layoffs_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,24 +238,24 @@ def run_layoffs_month_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """``the_month_year, total_layoffs, percentage`` of all dated layoffs; by share, over the feeds
     in ``source_dir``.
     """
-    return layoffs_month_share(_clean(spark, source_dir))
+    return layoffs_month_share(_clean_rows(spark, source_dir))
 
 
 def run_layoff_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``yyyy-MM`` month of every cleaned row, NULLs and repeats kept, over the feeds in
     ``source_dir``.
     """
-    return layoff_months(_clean(spark, source_dir))
+    return layoff_months(_clean_rows(spark, source_dir))
 
 
 def run_layoffs_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grand total of people laid off, undated rows included, over the feeds in ``source_dir``."""
-    return layoffs_total(_clean(spark, source_dir))
+    return layoffs_total(_clean_rows(spark, source_dir))
 
 
 def run_company_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct non-NULL companies, ignoring case and accents, over the feeds in ``source_dir``."""
-    return company_count(_clean(spark, source_dir))
+    return company_count(_clean_rows(spark, source_dir))
 
 
 def run_layoffs_industry_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,7 +269,7 @@ def run_companies_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """``country, num_of_companies, percentage_of_companies``; shares may sum above 100, over the
     feeds in ``source_dir``.
     """
-    return companies_by_country(_clean(spark, source_dir))
+    return companies_by_country(_clean_rows(spark, source_dir))
 
 
 def run_companies_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,14 +290,14 @@ def run_approx_company_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct companies (collation-aware hashing), over the feeds in
     ``source_dir``.
     """
-    return approx_company_count(_clean(spark, source_dir))
+    return approx_company_count(_clean_rows(spark, source_dir))
 
 
 def run_approx_companies_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct companies per country group, from mergeable sketches, over the feeds in
     ``source_dir``.
     """
-    return approx_companies_by_country(_clean(spark, source_dir))
+    return approx_companies_by_country(_clean_rows(spark, source_dir))
 
 
 def run_describe_layoff_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -158,6 +158,18 @@ def clean_layoffs(src: LayoffSources, full_key: bool = False, materialized: bool
     return finish_cleaning(materialize(staged) if materialized else staged, src)
 
 
+def clean_layoffs_without_industry(src: LayoffSources, full_key: bool = False) -> DataFrame:
+    """The cleaned rows with every column except ``industry``.
+
+    Imputation and overrides change only the industry, never which rows exist
+    or any other value, so reports that do not read the industry skip them:
+    one shuffle (deduplication) and no checkpoint.
+    """
+    staged = parse_dates(standardize_labels(remove_duplicates(src.layoffs, full_key)))
+    out = fix_locations(drop_unmeasured(staged), src.location_fixes, FOLDED)
+    return out.select(*[c for c in LAYOFFS_COLUMNS if c != "industry"])
+
+
 def date_errors(raw: DataFrame) -> DataFrame:
     """Rows whose date text is present but is not a valid month/day/year date."""
     return raw.filter(is_unparsable("date", US_DATE))

@@ -26,3 +26,12 @@ def test_retail_run_writes_every_report(spark, sf001):
     assert set(paths) == set(retail_reports.PREPARED_REPORTS)
     written = spark.read.parquet(paths["age_gender_spend"]).collect()
     assert as_bag(written) == as_bag(retail_reports.age_gender_spend(run.prepared).collect())
+
+
+def test_rows_without_industry_equal_the_full_cleaning(spark, sf001, odd_dir):
+    for source in (sf001, odd_dir):
+        src = layoffs.read_sources(spark, source)
+        full = layoffs.clean_layoffs(src).drop("industry")
+        short = layoffs.clean_layoffs_without_industry(src)
+        assert short.columns == full.columns
+        assert as_bag(short.collect()) == as_bag(full.collect())
