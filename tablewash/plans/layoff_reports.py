@@ -339,7 +339,9 @@ def run_layoff_missing_profile(spark: SparkSession, source_dir: str) -> DataFram
     """NULL share of the profiled columns before unmeasured rows are dropped, over the feeds in
     ``source_dir``.
     """
-    return layoff_missing_profile(job.clean_before_drop(job.read_sources(spark, source_dir)))
+    # the profiled columns are not changed by imputation or overrides (steps 6-7),
+    # so the profile of steps 1-5 is the profile of steps 1-7
+    return layoff_missing_profile(job.staged_layoffs(job.read_sources(spark, source_dir)))
 
 
 def run_date_donor_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -133,6 +133,11 @@ def fix_locations(df: DataFrame, fixes: DataFrame, collation: str | None = None)
                                  collation=collation)
 
 
+def staged_layoffs(src: LayoffSources, full_key: bool = False) -> DataFrame:
+    """Steps 1-5: deduplicated, standardized rows with the date parsed."""
+    return parse_dates(standardize_labels(remove_duplicates(src.layoffs, full_key)))
+
+
 def clean_before_drop(src: LayoffSources, full_key: bool = False,
                       materialized: bool = True) -> DataFrame:
     """Steps 1-7: the table the missing-value profile is taken on.
@@ -141,8 +146,7 @@ def clean_before_drop(src: LayoffSources, full_key: bool = False,
     industry, rows without, donors), so by default they are materialized once
     after step 5 rather than deduplicated and shuffled three times.
     """
-    out = remove_duplicates(src.layoffs, full_key)
-    out = parse_dates(standardize_labels(out))
+    out = staged_layoffs(src, full_key)
     if materialized:
         out = materialize(out)
     return fill_industry(out, src.overrides)
@@ -154,7 +158,7 @@ def clean_layoffs(src: LayoffSources, full_key: bool = False, materialized: bool
     With ``materialized`` the deduplicated, standardized rows are checkpointed
     once (see :func:`clean_before_drop`); otherwise the result is one lazy plan.
     """
-    staged = parse_dates(standardize_labels(remove_duplicates(src.layoffs, full_key)))
+    staged = staged_layoffs(src, full_key)
     return finish_cleaning(materialize(staged) if materialized else staged, src)
 
 
@@ -165,8 +169,7 @@ def clean_layoffs_without_industry(src: LayoffSources, full_key: bool = False) -
     or any other value, so reports that do not read the industry skip them:
     one shuffle (deduplication) and no checkpoint.
     """
-    staged = parse_dates(standardize_labels(remove_duplicates(src.layoffs, full_key)))
-    out = fix_locations(drop_unmeasured(staged), src.location_fixes, FOLDED)
+    out = fix_locations(drop_unmeasured(staged_layoffs(src, full_key)), src.location_fixes, FOLDED)
     return out.select(*[c for c in LAYOFFS_COLUMNS if c != "industry"])
 
 
@@ -187,7 +190,7 @@ def row_counts(src: LayoffSources, full_key: bool = False) -> DataFrame:
     The deduplicated rows are checkpointed once and serve both the middle
     count and the rest of the cleaning.
     """
-    staged = materialize(parse_dates(standardize_labels(remove_duplicates(src.layoffs, full_key))))
+    staged = materialize(staged_layoffs(src, full_key))
     return profile.row_count_audit({
         "raw": src.layoffs,
         "deduplicated": staged,
