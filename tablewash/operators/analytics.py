@@ -20,6 +20,7 @@ from tablewash.functions.dates import month_key
 from tablewash.functions.numeric import rounded_ratio
 from tablewash.functions.text import fold
 from tablewash.operators.edit import require_columns
+from tablewash.sources.tables import materialize
 
 
 def _resum(partial: DataFrame, col: str) -> Column:
@@ -102,10 +103,36 @@ def mean_of(sum_col: str, count_col: str, *, scale: int = 6, places: int = 2,
     return rounded_ratio(sum_col, count_col, scale=scale, places=places, precision=precision)
 
 
-def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Dense rank of ``value`` descending over aggregated rows; NULL takes the last rank."""
-    w = Window.orderBy(F.col(value).desc_nulls_last())
-    return df.withColumn(out, F.dense_rank().over(w))
+def dense_rank_desc(df: DataFrame, value: str, out: str, *, split: bool = False) -> DataFrame:
+    """Dense rank of ``value`` descending; equal values share a rank and NULL takes the last.
+
+    By default one window ranks all rows in a single task, which suits
+    aggregated rows (one per group).  With ``split`` the distinct values are
+    range-partitioned into pieces instead: equal values never straddle two
+    pieces, so a value's rank is the number of distinct values in earlier
+    pieces plus its position in its own piece.  The piece sizes form a
+    summary of one row per piece, joined back as a bounded broadcast.
+    """
+    if not split:
+        w = Window.orderBy(F.col(value).desc_nulls_last())
+        return df.withColumn(out, F.dense_rank().over(w))
+    spark = df.sparkSession
+    n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col("_value").desc_nulls_last()
+    values = df.select(F.col(value).alias("_value")).distinct()
+    stored = materialize(values.repartitionByRange(n_pieces, order)
+                         .withColumn("_piece", F.spark_partition_id()))
+    sizes = sorted((r["_piece"], r["count"]) for r in stored.groupBy("_piece").count().collect())
+    offsets, before = [], 0
+    for piece, size in sizes:
+        offsets.append((piece, before))
+        before += size
+    offset_df = spark.createDataFrame(offsets, "_piece int, _offset long")
+    local = F.row_number().over(Window.partitionBy("_piece").orderBy(order))
+    ranks = (stored.join(F.broadcast(offset_df), "_piece")
+             .select("_value", (F.col("_offset") + local).cast("int").alias(out)))
+    joined = df.join(ranks, df[value].eqNullSafe(ranks["_value"]), "left")
+    return joined.drop("_value")
 
 
 def distinct_per_group(

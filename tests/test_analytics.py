@@ -42,3 +42,12 @@ def test_repeat_entities(spark):
     got = sorted((tuple(r) for r in analytics.repeat_entities(df, "cust", collation=FOLDED).collect()),
                  key=repr)
     assert got == sorted([("C1", 2), (None, 2)], key=repr)
+
+
+def test_split_dense_rank_matches_the_window(spark):
+    rows = [(f"g{i}", (i * 37) % 11 if i % 7 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    window = {r.g: r.r for r in analytics.dense_rank_desc(df, "v", "r").collect()}
+    split = {r.g: r.r for r in analytics.dense_rank_desc(df, "v", "r", split=True).collect()}
+    assert split == window
+    assert max(window.values()) == 12  # 11 distinct values, then NULL
