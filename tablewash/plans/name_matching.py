@@ -8,12 +8,13 @@ than one case- and accent-insensitive group are reported.
 
 The work runs on distinct spellings (a hash aggregate over the rows first),
 so the comparison never sees more rows than there are spellings, and groups
-are formed by key equality: no pairs of names are generated.
+are formed by key equality in one windowed pass: no pairs of names are
+generated and no join is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import FOLDED, fold
@@ -44,14 +45,16 @@ def near_duplicate_companies(raw: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("row_count"))
                  .withColumn("_key", match_key("spelling"))
                  .filter(F.length("_key") > 0))
-    keyed = spellings.withColumn("_fkey", fold("_key", FOLDED))
-    per_key = keyed.groupBy("_fkey").agg(
-        F.min("_key").alias("match_key"),
-        F.min("spelling").alias("company_label"),
-        F.count_distinct(fold("spelling", FOLDED)).alias("groups"),
-    ).filter(F.col("groups") > 1)
-    return keyed.join(per_key, "_fkey").select(
-        "match_key", "company_label", "spelling", "row_count", "groups"
+    by_key = Window.partitionBy(fold("_key", FOLDED))
+    # dense rank of the folded spelling counts the case- and accent-insensitive names per key
+    ranked = spellings.withColumn(
+        "_name", F.dense_rank().over(by_key.orderBy(fold("spelling", FOLDED))))
+    grouped = (ranked
+               .withColumn("groups", F.max("_name").over(by_key))
+               .withColumn("match_key", F.min("_key").over(by_key))
+               .withColumn("company_label", F.min("spelling").over(by_key)))
+    return grouped.filter(F.col("groups") > 1).select(
+        "match_key", "company_label", "spelling", "row_count", F.col("groups").cast("bigint")
     ).orderBy("match_key", "spelling")
 
 
