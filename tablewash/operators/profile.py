@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tablewash.functions.numeric import rounded_ratio
 from tablewash.functions.text import fold, starts_with
-from tablewash.operators.clean import folded_keys
+from tablewash.operators.clean import INLINE_LOOKUP_LIMIT, folded_keys
 from tablewash.operators.edit import require_columns
 
 
@@ -52,11 +52,25 @@ def inspect_rows(
 
 
 def rows_matching(
-    df: DataFrame, col: str, lookup: DataFrame, lookup_col: str, collation: str | None = None
+    df: DataFrame,
+    col: str,
+    lookup: DataFrame,
+    lookup_col: str,
+    collation: str | None = None,
+    inline_limit: int = INLINE_LOOKUP_LIMIT,
 ) -> DataFrame:
-    """Rows of ``df`` whose ``col`` equals some ``lookup_col`` value (a semi join)."""
+    """Rows of ``df`` whose ``col`` equals some ``lookup_col`` value.
+
+    A lookup of at most ``inline_limit`` distinct keys (checked by fetching at
+    most one more) becomes an ``isin`` filter, so the large side is not
+    shuffled; a larger one is a semi join.
+    """
     require_columns(df, [col])
-    keys = lookup.select(fold(lookup_col, collation).alias("_lk")).distinct()
+    keys = lookup.filter(F.col(lookup_col).isNotNull()).select(
+        fold(lookup_col, collation).alias("_lk")).distinct()
+    head = [r["_lk"] for r in keys.limit(inline_limit + 1).collect()]
+    if len(head) <= inline_limit:
+        return df.filter(fold(col, collation).isin(head)) if head else df.limit(0)
     return df.join(keys, fold(col, collation) == F.col("_lk"), "left_semi")
 
 

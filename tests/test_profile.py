@@ -61,3 +61,12 @@ def test_row_count_audit(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     got = [tuple(r) for r in profile.row_count_audit({"raw": a, "kept": a.filter("x > 1")}).collect()]
     assert sorted(got) == [("kept", 1), ("raw", 2)]
+
+
+def test_rows_matching_inline_and_join_agree(spark):
+    df = spark.createDataFrame([("Acme",), ("ACMÉ",), ("Acme ",), (None,), ("Beta",)], "company string")
+    lookup = spark.createDataFrame([("acme",), (None,), ("BETA",)], "company string")
+    inline = profile.rows_matching(df, "company", lookup, "company", FOLDED)
+    joined = profile.rows_matching(df, "company", lookup, "company", FOLDED, inline_limit=0)
+    assert sorted(r.company for r in inline.collect()) == sorted(r.company for r in joined.collect()) \
+        == ["ACMÉ", "Acme", "Beta"]
