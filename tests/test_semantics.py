@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewash.operators import analytics, edit, profile
@@ -68,3 +69,27 @@ def test_preview_and_schema_listing(spark):
     assert preview(df).count() == 10
     rows = [tuple(r) for r in describe_columns(df).collect()]
     assert rows == [(1, "a", "int", True), (2, "b", "string", True)]
+
+
+def test_schema_edits(spark):
+    df = spark.createDataFrame([("2023-04-07", 1)], "d string, n int")
+    added = edit.add_column(df, "note", "string")
+    assert added.dtypes[-1] == ("note", "string") and added.first().note is None
+    retyped = edit.change_type(df, "n", "bigint")
+    assert dict(retyped.dtypes)["n"] == "bigint"
+    assert edit.move_last(df, "d").columns == ["n", "d"]
+    renamed = edit.rename_columns(df, {"d": "sale date"})
+    assert renamed.columns == ["sale date", "n"]
+    with pytest.raises(ValueError):
+        edit.add_column(df, "N", "int")
+
+
+def test_insert_typed_checks_the_column_count(spark):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    from tablewash.sources.tables import insert_typed
+
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    schema = StructType([StructField("only", IntegerType())])
+    with pytest.raises(ValueError):
+        insert_typed(df, schema, "tablewash_work", "bad_shape", "/nonexistent/never-written")
