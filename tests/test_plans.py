@@ -78,3 +78,12 @@ def test_the_window_check_rejects_raw_rows(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/retail_transactions.parquet")
     unaggregated = raw.withColumn("total", F.sum("age").over(Window.partitionBy()))
     assert not _single_partition_inputs_are_aggregated(_plan(unaggregated))
+
+
+def test_small_collated_lookups_are_inlined(spark, sf001):
+    src = layoffs.read_sources(spark, sf001)
+    review = layoff_reports.override_company_rows(src.layoffs, src.overrides)
+    assert "Join" not in _plan(review)
+    overridden = layoffs.fill_industry(src.layoffs, src.overrides)
+    # one join: the rows lacking an industry against their donors; the override list is inline
+    assert _plan(overridden).count("SortMergeJoin") == 1
