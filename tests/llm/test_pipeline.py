@@ -9,7 +9,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sf001):
         assert docs.schema.fieldNames() == before.columns
         kept.append(docs.count())
     assert kept == sorted(kept, reverse=True) and kept[-1] > 0.7 * kept[0]
-    assert docs.select("text").distinct().count() == kept[-1]
+    assert docs.select("doc_id").distinct().count() == kept[-1]
     placed = corpus_pipeline.packed(spark, docs, sf001)
     assert placed.select("doc_id").distinct().count() == kept[-1]
 
