@@ -7,9 +7,10 @@ shared boilerplate seldom enters a prefix.  A document whose prefix would still
 given a longer one, and pairs need as many common prefix shingles as the shorter extension allows.
 
 Documents with equal sets are joined once, as a class.  Every shared shingle first links its
-smallest class with the others; groups of near copies collapse there, without listing all their
-pairs.  Only classes still apart are then paired in full.  Each pair passes an exact bound from
-small parity bitmaps before the sets themselves are compared.
+most central class with the others; groups of near copies collapse there, without listing all their
+pairs.  Only classes still apart are then compared in full, within the lists of their shingles.  Each
+pair must first pass an exact bound from small parity bitmaps, and have enough common prefix
+shingles, before the sets themselves are compared.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tablewash.llm.hashing import shingles
 from tablewash.llm.rows import KEY, components, flat, in_slices, keyed, numbers, store
 
 FREQUENT_PLACES = 64
+LIST_PART = 4096
+SKETCH_BYTES = 64
 FREQUENT_SHARE = 10_000  # a shingle in one of so many documents is frequent at any size
 
 
@@ -56,6 +59,12 @@ class Prefixes:
         return ordered[: length + max(matches, 1) - 1], max(matches, 1)
 
 
+    def listed(self, tokens: np.ndarray) -> np.ndarray:
+        """The part of the prefix in which similar sets share at least one shingle."""
+        prefix, matches = self.of(tokens)
+        return prefix[: len(prefix) - matches + 1]
+
+
 def _repeated_in_task(percent: int):
     """Shingles that several sets of one task have in their plain prefixes, with their counts."""
 
@@ -67,7 +76,7 @@ def _repeated_in_task(percent: int):
                 tokens = shingles(values[a:b])
                 if (digest := hash(tokens.tobytes())) not in seen:
                     seen.add(digest)
-                    held.append(plain.of(tokens)[0])
+                    held.append(plain.listed(tokens))
         if held:
             token, places = np.unique(np.concatenate(held), return_counts=True)
             several = places > 1
@@ -76,32 +85,25 @@ def _repeated_in_task(percent: int):
     return run
 
 
-def _describe(prefixes):
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, set digest and parity bitmap of each document."""
+    for batch in in_slices(batches):
+        values, offsets = flat(batch.column("bytes"))
+        sets = [shingles(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
+        columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array([parity_bitmap(x) for x in sets], pa.binary()),
+                   pa.array([parity_bitmap(x, SKETCH_BYTES) for x in sets], pa.binary())]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in KEY), batch.column("id"), *columns], [*KEY, "id", "size", "class", "bitmap", "sketch"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            values, offsets = flat(batch.column("bytes"))
-            sizes, digests, maps, matches = [], [], [], []
-            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                tokens = shingles(values[a:b])
-                sizes.append(len(tokens))
-                digests.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-                maps.append(parity_bitmap(tokens))
-                matches.append(prefixes.value.of(tokens)[1])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in KEY), batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(maps, pa.binary()), pa.array(matches, pa.int32())],
-                [*KEY, "id", "size", "class", "bitmap", "matches"])
-
-    return run
 
+def parity_bitmap(tokens: np.ndarray, size: int | None = None) -> bytes:
+    """One bit a bucket: whether it holds an odd number of shingles.
 
-def parity_bitmap(tokens: np.ndarray) -> bytes:
-    """One bit a bucket: whether it holds an odd number of shingles; about one bucket a shingle."""
+    It has ``size`` bytes, or else about one bucket a shingle.
+    """
     if len(tokens) == 0:
-        return b""
-    bits = max(64, 1 << (len(tokens) - 1).bit_length())
+        return bytes(size or 0)
+    bits = 8 * size if size else max(64, 1 << (len(tokens) - 1).bit_length())
     odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -127,7 +129,7 @@ def _postings(prefixes):
                 handle = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()[:8]
                 if len(tokens) and handle not in seen:
                     seen.add(handle)
-                    lists.append(prefixes.value.of(tokens)[0])
+                    lists.append(prefixes.value.listed(tokens))
                     handles.append(int.from_bytes(handle, "big", signed=True))
             if lists:
                 yield pa.RecordBatch.from_arrays(
@@ -138,19 +140,20 @@ def _postings(prefixes):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a partition that holds all postings of its shingles, those with several sets."""
+    """Of a partition that holds all postings of its shingles, those with several sets, and how many."""
     held = [(numbers(b.column("token")), numbers(b.column("handle"))) for b in batches]
     if not held:
         return
     token, handle = (np.concatenate(x) for x in zip(*held, strict=True))
     order = np.lexsort((handle, token))
     token, handle = token[order], handle[order]
-    same = np.concatenate(([False], token[1:] == token[:-1], [False]))
-    repeat = np.concatenate(([False], same[1:-1] & (handle[1:] == handle[:-1])))
-    keep = (same[1:] | same[:-1]) & ~repeat
-    for at in range(0, len(token), 1 << 16):
-        part = keep[at : at + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(token[at : at + (1 << 16)][part]), pa.array(handle[at : at + (1 << 16)][part])], ["token", "handle"])
+    new = np.concatenate(([True], (token[1:] != token[:-1]) | (handle[1:] != handle[:-1])))[: len(token)]
+    token, handle = token[new], handle[new]
+    _, place, places = np.unique(token, return_inverse=True, return_counts=True)
+    places = places[place]
+    several = places > 1
+    columns = [pa.array(x[several]) for x in (token, handle, places)]
+    yield from pa.Table.from_arrays(columns, ["token", "handle", "places"]).to_batches(1 << 16)
 
 
 def _close(percent: int):
@@ -166,6 +169,43 @@ def _close(percent: int):
     return run
 
 
+def _apart_but_close(percent: int):
+    """Pairs of one list whose sets can reach the similarity and are in different groups so far.
+
+    Each step compares all rows of the partition with those a fixed distance further on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        rows = pa.Table.from_batches(held)
+        order = np.argsort(numbers(rows.column("list")), kind="stable")
+        group, size, part = (numbers(rows.column(c))[order] for c in ("list", "size", "part"))
+        whole = part == numbers(rows.column("other"))[order]
+        names, name = np.unique(np.array(rows.column("class").to_pylist(), object)[order], return_inverse=True)
+        component = np.unique(np.array(rows.column("component").to_pylist(), object)[order], return_inverse=True)[1]
+        sketch = flat(rows.column("sketch"))[0].reshape(-1, SKETCH_BYTES).view(np.uint64)[order]
+        found, here, step = [], np.arange(len(group)), 0
+        while len(here):
+            step += 1
+            here = here[: np.searchsorted(here, len(group) - step)]
+            here = here[group[here] == group[here + step]]
+            a, b = here, here + step
+            fit = (component[a] != component[b]) & (whole[a] | (part[a] != part[b]))
+            fit &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            a, b = a[fit], b[fit]
+            differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
+            total = size[a] + size[b]
+            close = 100 * (total - differ) >= percent * (total + differ)
+            found.append(np.sort(np.stack([name[a[close]], name[b[close]]], 1), 1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        columns = [pa.array(names[pairs[:, k]], pa.binary()) for k in (0, 1)]
+        yield from pa.Table.from_arrays(columns, ["a", "b"]).to_batches(1 << 16)
+
+    return run
+
+
 def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         values, offsets = flat(batch.column("bytes"))
@@ -209,14 +249,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     order = np.argsort(token)
     prefixes = spark.sparkContext.broadcast(Prefixes(token[order], frequent["places"].to_numpy()[order], percent))
 
-    described = store(source.mapInArrow(_describe(prefixes), "key_hi long, key_lo long, id " + source.schema["id"].dataType.simpleString()
-                                        + ", size long, class binary, bitmap binary, matches int"), job)
+    described = store(source.mapInArrow(_describe, "key_hi long, key_lo long, id " + source.schema["id"].dataType.simpleString()
+                                        + ", size long, class binary, bitmap binary, sketch binary"), job)
     classes = store(described.where("class is not null").groupBy("class")
-                    .agg(F.min(F.struct(*KEY)).alias("owner"), F.min("size").alias("size"),
-                         F.min("bitmap").alias("bitmap"), F.min("matches").alias("matches"))
+                    .agg(F.min(F.struct(*KEY)).alias("owner"), F.min("size").alias("size"), F.min("bitmap").alias("bitmap"), F.min("sketch").alias("sketch"))
                     .withColumn("handle", F.conv(F.hex(F.substring("class", 1, 8)), 16, -10).cast("long")), job)
-    shared = source.select("bytes").mapInArrow(_postings(prefixes), "token long, handle long").repartition("token").mapInArrow(_shared, "token long, handle long")
-    lists = store(shared.join(classes.select("handle", "class", "size", "matches"), "handle").drop("handle"), job)
+    shared = source.select("bytes").mapInArrow(_postings(prefixes), "token long, handle long").repartition("token").mapInArrow(_shared, "token long, handle long, places long")
+    lists = store(shared.join(classes.select("handle", "class", "size"), "handle").drop("handle"), job)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough."""
@@ -233,7 +272,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return store(pairs.mapInArrow(_linked(prefixes, percent), "a binary, b binary"), job)
 
     sizes_fit = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-    first = lists.groupBy("token").agg(F.min(F.struct("class", "size")).alias("first"))
+    # the class that meets most others is likely in the middle of its near copies
+    central = lists.join(lists.groupBy("class").agg(F.sum("places").alias("met")), "class")
+    first = central.groupBy("token").agg(F.max(F.struct("met", "class", "size")).alias("first"))
     nearest = (lists.join(first, "token").select(F.col("first.class").alias("a"), F.col("class").alias("b"),
                                                  F.col("first.size").alias("size_a"), F.col("size").alias("size_b"))
                .where("a <> b").where(sizes_fit).select("a", "b").distinct())
@@ -244,11 +285,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .withColumn("component", F.coalesce("component", "class")))
     apart = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("token")
     placed = store(placed.join(apart, "token"), job)
-    sides = [placed.select("token", *(F.col(c).alias(f"{c}_{end}") for c in ("class", "size", "matches", "component"))) for end in ("a", "b")]
-    rest = (sides[0].join(sides[1], "token").where("class_a < class_b and component_a <> component_b").where(sizes_fit)
-            .groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
-            .where("shared >= matches").select("a", "b"))
+    # long lists are cut into parts, and each pair of parts is compared in a task of its own
+    parts = placed.groupBy("token").agg(F.ceil(F.count("*") / LIST_PART).cast("int").alias("parts"))
+    dealt = (placed.join(parts, "token").join(classes.select("class", "sketch"), "class")
+             .withColumn("part", F.pmod(F.hash("class"), "parts")).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
+    dealt = dealt.select(F.xxhash64("token", F.least("part", "other"), F.greatest("part", "other")).alias("list"),
+                         "part", "other", "class", "size", "component", "sketch")
+    rest = dealt.repartition("list").mapInArrow(_apart_but_close(percent), "a binary, b binary").distinct()
     groups = components(links.union(verified(rest)), job).withColumnRenamed("node", "class")
 
     members = described.select(*KEY, "id", "size", "class").join(groups, "class", "left")

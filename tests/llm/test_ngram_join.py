@@ -43,6 +43,7 @@ def test_groups_equal_brute_force(spark):
 
 def test_frequent_shingles_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr("tablewash.llm.ngram_join.FREQUENT_PLACES", 3)
+    monkeypatch.setattr("tablewash.llm.ngram_join.LIST_PART", 4)
     texts = sample_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     found = {r.id: (r.size, r.component) for r in similar_groups(docs).collect()}
