@@ -40,7 +40,8 @@ def labelled_aggregate(
 ) -> DataFrame:
     """Group on ``keys`` with the ``folded`` ones compared under ``collation``.
 
-    Output: the keys (folded ones labelled by their binary-smallest value),
+    Output: the keys (each folded key labelled by the binary-smallest value of its own group,
+    whatever the other keys are),
     ``rows`` (row count), ``sum_<m>`` for each of ``sums`` (NULL if all NULL)
     and ``count_<m>`` (non-NULL count) for each of ``counts``.
     """
@@ -61,6 +62,8 @@ def labelled_aggregate(
     group = [fold(k, collation).alias(f"_g_{k}") if k in fold_set else F.col(k) for k in keys]
     labels = [F.min(k).alias(k) for k in keys if k in fold_set]
     out = stage1.groupBy(*group).agg(*labels, *measures)
+    if len(keys) > 1:
+        out = out.withColumns({k: F.min(k).over(Window.partitionBy(f"_g_{k}")) for k in keys if k in fold_set})
     return out.select(*keys, *[c for c in out.columns if c not in keys and not c.startswith("_g_")])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from tablewash.functions.dates import DateFormat, parse_date
 from tablewash.functions.text import fold, starts_with, strip_trailing, trim_spaces
-from tablewash.operators.edit import require_columns
+from tablewash.operators.edit import repeat_rows, require_columns
 from tablewash.sources.tables import materialize
 
 #: Lookups with at most this many rows are applied as an inline CASE expression
@@ -125,8 +125,8 @@ def number_duplicates(
         w = Window.partitionBy(*groups).orderBy(*order)
         before = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
         numbered = keyed.withColumn("_first", (F.coalesce(before, F.lit(0)) + 1).cast("int"))
-    ids = F.sequence(F.col("_first"), (F.col("_first") + F.col("_copies") - 1).cast("int"))
-    return numbered.select(F.explode(ids).alias(id_col), *[F.col(c) for c in cols])
+    numbered = repeat_rows(numbered.select(*cols, "_first", "_copies"), F.col("_copies"), "_copy")
+    return numbered.select((F.col("_first") + F.col("_copy")).cast("int").alias(id_col), *[F.col(c) for c in cols])
 
 
 def find_duplicates(

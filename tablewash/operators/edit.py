@@ -135,3 +135,20 @@ def enum_order(c: str | Column, labels: Sequence[str]) -> Column:
     """Sort key of an enum value: its 1-based position, NULL for NULL."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col.isNotNull(), F.array_position(F.array(*[F.lit(v) for v in labels]), col))
+
+
+#: Most copies that one array holds while rows are repeated.
+REPEAT_PIECE = 65_536
+
+
+def repeat_rows(df: DataFrame, count: Column, number: str) -> DataFrame:
+    """``count`` copies of each row, numbered from 0 in the bigint column ``number``.
+
+    A large count is first cut into pieces, which are dealt out to tasks and expanded there.
+    """
+    counted = df.withColumn("_total", count.cast("long"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_total") - 1, F.lit(REPEAT_PIECE).cast("long"))
+    pieces = counted.withColumn("_start", F.explode(starts))
+    end = F.least(F.col("_total"), F.col("_start") + REPEAT_PIECE) - 1
+    dealt = pieces.repartition("_start", *df.columns)
+    return dealt.select(*df.columns, F.explode(F.sequence("_start", end)).alias(number))

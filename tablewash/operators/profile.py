@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType, StringType
 from tablewash.functions.numeric import rounded_ratio
 from tablewash.functions.text import fold, starts_with
 from tablewash.operators.clean import INLINE_LOOKUP_LIMIT, folded_keys
-from tablewash.operators.edit import require_columns
+from tablewash.operators.edit import repeat_rows, require_columns
 
 
 def _stack(df: DataFrame, cols: Sequence[str], value: str = "value") -> DataFrame:
@@ -183,11 +183,9 @@ def find_donors(
         term = F.col(n) == F.col(f"{n}_b")
         cond = term if cond is None else cond & term
     pairs = a.join(b, cond, "inner")
-    reps = F.sequence(F.lit(1), (F.col("_a_n") * F.col("_b_n")).cast("int"))
-    return pairs.select(
-        *[F.col(f"_{side_tag}_{n}").alias(n) for n, (side_tag, _) in out.items()],
-        F.explode(reps).alias("_rep"),
-    ).drop("_rep")
+    found = pairs.select(*[F.col(f"_{side_tag}_{n}").alias(n) for n, (side_tag, _) in out.items()],
+                         (F.col("_a_n") * F.col("_b_n")).alias("_pairs"))
+    return repeat_rows(found, F.col("_pairs"), "_rep").drop("_rep", "_pairs")
 
 
 def distinct_pairs(df: DataFrame, parent: str, child: str) -> DataFrame:

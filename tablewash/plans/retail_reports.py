@@ -397,10 +397,15 @@ SELECT gender, CAST(n AS BIGINT) AS transactions_by_gender,
 FROM g, t ORDER BY n DESC, gender"""
 
 
+def _label_sql(key: str) -> str:
+    """Smallest spelling of a folded key, over all groups that have it."""
+    return f"min(min({key})) OVER (PARTITION BY {sql_fold(key)}) AS {key}"
+
+
 def _within_sql(keys: list[str], where: str, count_name: str, pct_name: str, parent: str,
                 scale: int, folded: list[str], order: str) -> str:
     group = ", ".join(sql_fold(k) if k in folded else k for k in keys)
-    labels = ", ".join(f"min({k}) AS {k}" if k in folded else k for k in keys)
+    labels = ", ".join(_label_sql(k) if k in folded else k for k in keys)
     return _P + f""", g AS (
   SELECT {labels}, count(*) AS n FROM p {where} GROUP BY {group}
 )
@@ -430,7 +435,7 @@ QUANTITY_AGE_SHARE_SQL = _within_sql(
 
 #: Mean spend per gender in each category as a share of the category's means.
 CATEGORY_GENDER_SPEND_SQL = _P + f""", g AS (
-  SELECT min(product_category) AS product_category, min(gender) AS gender, {_mean6()} AS m
+  SELECT {_label_sql('product_category')}, {_label_sql('gender')}, {_mean6()} AS m
   FROM p WHERE gender IS NOT NULL AND product_category IS NOT NULL
   GROUP BY {sql_fold('product_category')}, {sql_fold('gender')}
 )
@@ -466,7 +471,7 @@ FROM g"""
 
 #: Rounded mean spend per gender within each band.
 AGE_GENDER_SPEND_SQL = _P + f""", g AS (
-  SELECT age_group, min(gender) AS gender, {_to_cents(_mean6())} AS c
+  SELECT age_group, {_label_sql('gender')}, {_to_cents(_mean6())} AS c
   FROM p WHERE age_group IS NOT NULL GROUP BY age_group, {sql_fold('gender')}
 )
 SELECT age_group, gender, {_money('c', 2, 14)} AS average_per_group,
