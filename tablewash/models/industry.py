@@ -20,7 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.functions.text import FOLDED
 from tablewash.plans import layoffs as job
+from tablewash.sources.schemas import LAYOFFS_COLUMNS
+from tablewash.sources.tables import materialize
 
 #: Hashed feature dimension.  Training keeps one dense vector of this size per
 #: industry in every task, so it stays small: 2^14 doubles x industries is a few MB.
@@ -78,10 +81,11 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 def predict_missing_industry(clean_df: DataFrame) -> DataFrame:
     """Every unlabelled report with a predicted industry, trained on the labelled ones.
 
+    Each comes with all columns of ``clean_df``, so it can be matched to its report.
     With no labelled report there is nothing to learn from, and the
     unlabelled reports are listed with NULL predictions.
     """
-    cols = ["company", "location", "country", "stage", "date"]
+    cols = clean_df.columns
     train_rows = labelled(clean_df)
     if train_rows.isEmpty():
         return unlabelled(clean_df).select(
@@ -94,5 +98,10 @@ def predict_missing_industry(clean_df: DataFrame) -> DataFrame:
 def run_predict_missing_industry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every unlabelled report with a predicted industry, trained on the labelled ones, over the
     feeds in ``source_dir``.
+
+    Reports without a head count and percentage are predicted too.  The imputed rows are stored
+    once, as training and scoring read them several times.
     """
-    return predict_missing_industry(job.clean_layoffs(job.read_sources(spark, source_dir)))
+    src = job.read_sources(spark, source_dir)
+    imputed = job.fix_locations(job.clean_before_drop(src), src.location_fixes, FOLDED)
+    return predict_missing_industry(materialize(imputed.select(*LAYOFFS_COLUMNS)))

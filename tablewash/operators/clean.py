@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewash.functions.dates import DateFormat, parse_date
+from tablewash.functions.dates import DateFormat, is_unparsable, parse_date
 from tablewash.functions.text import fold, starts_with, strip_trailing, trim_spaces
 from tablewash.operators.edit import repeat_rows, require_columns
 from tablewash.sources.tables import materialize
@@ -214,10 +214,20 @@ def replace_values(
     )
 
 
-def convert_date(df: DataFrame, col: str, fmt: DateFormat, out: str | None = None) -> DataFrame:
-    """Parse a text date column to ``DateType`` (NULL for invalid text), in place or into ``out``."""
+def convert_date(df: DataFrame, col: str, fmt: DateFormat, out: str | None = None,
+                 on_invalid: str = "null") -> DataFrame:
+    """Parse a text date column to ``DateType``, in place or into ``out``.
+
+    Invalid text becomes NULL, or fails the job with ``on_invalid="error"``.
+    """
     require_columns(df, [col])
-    return df.withColumn(out or col, parse_date(col, fmt))
+    if on_invalid not in ("null", "error"):
+        raise ValueError("on_invalid is 'null' or 'error'")
+    parsed = parse_date(col, fmt)
+    if on_invalid == "error":
+        message = F.concat(F.lit(f"invalid date in {col}: "), F.col(col))
+        parsed = F.when(is_unparsable(col, fmt), F.raise_error(message).cast("date")).otherwise(parsed)
+    return df.withColumn(out or col, parsed)
 
 
 def impute_from_peers(

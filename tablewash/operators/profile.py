@@ -28,10 +28,17 @@ def _stack(df: DataFrame, cols: Sequence[str], value: str = "value") -> DataFram
     return df.select(F.inline(F.array(*structs)))
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct stored values of each column, binary, NULL kept once: ``column_name, value``."""
+def distinct_values(df: DataFrame, cols: Sequence[str], prefix: str | None = None,
+                    collation: str | None = None) -> DataFrame:
+    """Distinct stored values of each column, binary, NULL kept once: ``column_name, value``.
+
+    With ``prefix`` only values that start with it under ``collation``.
+    """
     require_columns(df, cols)
-    return _stack(df, cols).distinct()
+    values = _stack(df, cols)
+    if prefix is not None:
+        values = values.filter(starts_with("value", prefix, collation))
+    return values.distinct()
 
 
 def inspect_rows(

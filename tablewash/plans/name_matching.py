@@ -2,9 +2,9 @@
 
 Case and accents are already ignored by the collated reports; this review
 goes further and groups names that differ only in punctuation, spacing or a
-legal-form suffix (``Acme Inc.``, ``ACME, inc``, `` Acme``).  Each stored
+legal-form suffix (``Acme Inc.``, ``ACME, inc``, ``Ac me``).  Each stored
 spelling is reduced to a match key; names sharing a key but forming more
-than one case- and accent-insensitive group are reported.
+than one group, ignoring case, accents and outer spaces, are reported.
 
 The work runs on distinct spellings (a hash aggregate over the rows first),
 so the comparison never sees more rows than there are spellings, and groups
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import FOLDED, fold
+from tablewash.functions.text import FOLDED, fold, trim_spaces
 from tablewash.sources.tables import load_table
 
 #: Legal-form words dropped from the end of a name before matching.
@@ -38,7 +38,7 @@ def near_duplicate_companies(raw: DataFrame) -> DataFrame:
     """``match_key, company_label, spelling, row_count, groups`` for probable duplicates.
 
     ``company_label`` is the binary-smallest spelling sharing the key,
-    ``groups`` the number of case- and accent-insensitive names under it.
+    ``groups`` the number of names under it that differ by more than case, accents and outer spaces.
     """
     spellings = (raw.filter(F.col("company").isNotNull())
                  .groupBy(F.col("company").alias("spelling"))
@@ -46,9 +46,9 @@ def near_duplicate_companies(raw: DataFrame) -> DataFrame:
                  .withColumn("_key", match_key("spelling"))
                  .filter(F.length("_key") > 0))
     by_key = Window.partitionBy(fold("_key", FOLDED))
-    # dense rank of the folded spelling counts the case- and accent-insensitive names per key
+    # dense rank of the trimmed, folded spelling counts the names per key; padding makes no new name
     ranked = spellings.withColumn(
-        "_name", F.dense_rank().over(by_key.orderBy(fold("spelling", FOLDED))))
+        "_name", F.dense_rank().over(by_key.orderBy(fold(trim_spaces("spelling"), FOLDED))))
     grouped = (ranked
                .withColumn("groups", F.max("_name").over(by_key))
                .withColumn("match_key", F.min("_key").over(by_key))

@@ -26,11 +26,20 @@ AGE_LABELS = [label for _, _, label in AGE_BANDS]
 #: Columns of the prepared table, in order.
 PREPARED_COLUMNS = ["transaction_id", "customer_id", "gender", "age", "product_category",
                     "quantity", "price_per_unit", "total_amount", "date", "age_group"]
+#: Headers of the spreadsheet export, and the feed's names for them.
+EXPORT_HEADERS = {"Transaction ID": "transaction_id", "Date": "sale_date", "Customer ID": "customer_id",
+                  "Product Category": "product_category", "Price per Unit": "price_per_unit",
+                  "Total Amount": "total_amount"}
+
+
+def with_feed_headers(raw: DataFrame) -> DataFrame:
+    """Rename the spreadsheet export's headers where ``raw`` has them."""
+    return edit.rename_columns(raw, {old: new for old, new in EXPORT_HEADERS.items() if old in raw.columns})
 
 
 def prepare_retail(raw: DataFrame) -> DataFrame:
     """Raw transactions to the working table (one projection, no shuffle)."""
-    out = clean.convert_date(raw, "sale_date", ISO_DATE, out="date")
+    out = clean.convert_date(with_feed_headers(raw), "sale_date", ISO_DATE, out="date")
     out = edit.drop_columns(out, "sale_date")
     out = clean.bucketize(out, "age", AGE_BANDS, "age_group", default=None)
     out = edit.as_enum(out, "age_group", AGE_LABELS, on_invalid="null")
@@ -44,7 +53,7 @@ def invalid_ages(prepared: DataFrame) -> DataFrame:
 
 def date_errors(raw: DataFrame) -> DataFrame:
     """``transaction_id, date_text`` where the sale date is present but invalid."""
-    return raw.filter(is_unparsable("sale_date", ISO_DATE)).select(
+    return with_feed_headers(raw).filter(is_unparsable("sale_date", ISO_DATE)).select(
         "transaction_id", F.col("sale_date").alias("date_text"))
 
 

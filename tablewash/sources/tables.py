@@ -80,30 +80,26 @@ def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFra
 
     The database is created if absent.  The table is external, stored at the
     fresh ``location``; an older table of the same name is replaced in the
-    catalog, never appended to.  Returns the table read back.
+    catalog, never appended to.  All rows are written before that, so a failed
+    write leaves the older table in place.  Returns the table read back.
     """
     spark = df.sparkSession
     working_database(spark, database)
     full = f"{database}.{table}"
+    df.write.parquet(location)
+    written = spark.read.parquet(location).schema
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    df.write.format("parquet").option("path", location).saveAsTable(full)
+    spark.catalog.createTable(full, path=location, source="parquet", schema=written)
     return spark.table(full)
 
 
 def clone_table(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
-    """Create an empty table shaped like ``df`` (``CREATE TABLE LIKE``), then append every row.
+    """A table shaped like ``df`` (``CREATE TABLE LIKE``) that holds every row of it.
 
-    Running it again recreates the empty table first, so contents are never
-    doubled.  Returns the table read back.
+    Running it again replaces the table, so contents are never doubled; as with
+    :func:`snapshot`, a failed write leaves the older one.  Returns the table read back.
     """
-    spark = df.sparkSession
-    working_database(spark, database)
-    full = f"{database}.{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    spark.catalog.createTable(full, path=location, source="parquet", schema=df.schema)
-    df.write.insertInto(full)
-    spark.catalog.refreshTable(full)
-    return spark.table(full)
+    return snapshot(df, database, table, location)
 
 
 def insert_typed(

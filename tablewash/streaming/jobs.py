@@ -23,9 +23,9 @@ kept for every key seen.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewash.functions.dates import US_DATE
 from tablewash.functions.text import FOLDED
@@ -35,6 +35,12 @@ from tablewash.sources.schemas import LAYOFFS_SCHEMA, RETAIL_SCHEMA
 from tablewash.sources.tables import run_folder
 
 
+#: Columns of the cleaned layoffs table.
+CLEAN_SCHEMA = ("company string, location string, industry string, total_laid_off int, "
+                "percentage_laid_off string, date date, stage string, country string, "
+                "funds_raised_millions int")
+
+
 def file_pattern(source_dir: str, name: str) -> str:
     """Glob matching exactly ``<name>.parquet``; the file source needs a folder or a glob."""
     return f"{source_dir.rstrip('/')}/{{{name}}}.parquet"
@@ -60,30 +66,29 @@ def _versioned_writer(out: str):
     return write
 
 
+def _start_output(spark: SparkSession, out: str, schema: StructType | str) -> None:
+    """Give a stream's output folder an empty first version, so it can be read before any batch."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out}/batch_id=-1")
+
+
 def run_updates(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Run an aggregating stream in ``update`` mode; each batch's changes go under its id."""
+    _start_output(stream.sparkSession, out, stream.schema)
     writer = (stream.writeStream.outputMode("update").foreachBatch(_versioned_writer(out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet output, or an empty table if no batch has written any yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def latest_per_key(spark: SparkSession, out: str, keys: list[str], values: list[str],
                    schema: str) -> DataFrame:
     """Current value per key: the row of the highest batch id (a grouped ``max_by``).
 
-    ``schema`` describes the change rows (keys, values and ``batch_id``), for
-    a stream that has not run a batch yet.
+    ``schema`` describes the change rows (keys, values and ``batch_id``).  A
+    stream that has not run a batch yet has none; a folder that no stream
+    writes to is an error.
     """
-    changes = _read_or_empty(spark, out, schema)
+    changes = spark.read.schema(schema).parquet(out)
     return changes.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
@@ -107,10 +112,10 @@ def run_stream_prepare_retail(spark: SparkSession, source_dir: str) -> DataFrame
 
 def read_prepared(spark: SparkSession, out: str) -> DataFrame:
     """The prepared rows appended so far."""
-    return _read_or_empty(spark, out, ("transaction_id bigint, customer_id string, gender string, "
-                                       "age int, product_category string, quantity int, "
-                                       "price_per_unit decimal(12,2), total_amount decimal(12,2), "
-                                       "date date, age_group string"))
+    return spark.read.schema("transaction_id bigint, customer_id string, gender string, "
+                             "age int, product_category string, quantity int, "
+                             "price_per_unit decimal(12,2), total_amount decimal(12,2), "
+                             "date date, age_group string").parquet(out)
 
 
 # -- yearly layoff totals, exact repeats once ----------------------------------------
@@ -203,6 +208,7 @@ def clean_layoffs_stream(spark: SparkSession, pattern: str, folder: str, overrid
                          fixes: DataFrame, max_files: int | None = None):
     """Stage arriving rows, then rebuild the cleaned table as version ``batch_id``."""
     staged_path, cleaned_path = f"{folder}/staged", f"{folder}/cleaned"
+    _start_output(spark, cleaned_path, CLEAN_SCHEMA)
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_path}/batch_id={batch_id}")
@@ -217,10 +223,7 @@ def clean_layoffs_stream(spark: SparkSession, pattern: str, folder: str, overrid
 
 def read_clean_layoffs(spark: SparkSession, folder: str) -> DataFrame:
     """The latest rebuilt version of the cleaned table."""
-    clean_schema = ("company string, location string, industry string, total_laid_off int, "
-                    "percentage_laid_off string, date date, stage string, country string, "
-                    "funds_raised_millions int, batch_id int")
-    versions = _read_or_empty(spark, f"{folder}/cleaned", clean_schema)
+    versions = spark.read.schema(f"{CLEAN_SCHEMA}, batch_id int").parquet(f"{folder}/cleaned")
     latest = versions.agg(F.max("batch_id")).scalar()
     return versions.filter(F.col("batch_id") == latest).drop("batch_id")
 

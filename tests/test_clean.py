@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.functions import FOLDED
+from tablewash.functions.dates import US_DATE
 from tablewash.operators import clean, edit
 
 SCHEMA = "company string, location string, industry string, n int, date string"
@@ -171,3 +172,12 @@ def test_location_fixes_fold_in_the_cleaning_job_only(spark):
     assert sorted(r.location for r in cleaned.collect()) == ["Lozéburg", "Lozéburg"]
     as_stored = layoffs.fix_locations(raw, fixes)
     assert sorted(r.location for r in as_stored.collect()) == ["LOZÃ©BURG", "Lozéburg"]
+
+
+def test_convert_date_can_fail_on_invalid_text(spark):
+    good = spark.createDataFrame([("3/6/2022",), (None,)], "day string")
+    assert [str(r.day) for r in clean.convert_date(good, "day", US_DATE, on_invalid="error").collect()] == ["2022-03-06", "None"]
+    bad = spark.createDataFrame([("2/30/2022",)], "day string")
+    assert clean.convert_date(bad, "day", US_DATE).first().day is None
+    with pytest.raises(Exception, match="invalid date in day: 2/30/2022"):
+        clean.convert_date(bad, "day", US_DATE, on_invalid="error").collect()

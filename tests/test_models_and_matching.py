@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tablewash.models import industry
 from tablewash.plans import layoffs, name_matching
+from tablewash.sources.schemas import LAYOFFS_COLUMNS
 
 
 def test_industry_model_beats_majority_on_held_out_rows(spark, sf001):
@@ -18,21 +19,22 @@ def test_industry_model_beats_majority_on_held_out_rows(spark, sf001):
 
 
 def test_prediction_covers_every_unlabelled_row(spark, sf001):
-    clean = layoffs.clean_layoffs(layoffs.read_sources(spark, sf001))
-    out = industry.predict_missing_industry(clean)
-    assert out.count() == industry.unlabelled(clean).count()
+    imputed = layoffs.clean_before_drop(layoffs.read_sources(spark, sf001))
+    out = industry.run_predict_missing_industry(spark, sf001)
+    assert out.columns == [*LAYOFFS_COLUMNS, "predicted_industry", "probability"]
+    assert out.count() == industry.unlabelled(imputed).count()
     assert out.filter(F.col("predicted_industry").isNull()).count() == 0
 
 
 def test_near_duplicate_companies(spark):
     rows = [("Acme Inc.",), ("ACME",), (" Acme",), ("Acme",), ("Zol's Kitchen",), ("Zols Kitchen",),
-            ("Solo",), ("SOLO",), (None,), ("...",)]
+            ("Solo",), ("SOLO",), (" Solo ",), (None,), ("...",)]
     df = spark.createDataFrame(rows, "company string")
     out = name_matching.near_duplicate_companies(df).collect()
     groups = {}
     for r in out:
         groups.setdefault(r.match_key, set()).add(r.spelling)
-    # 'Solo'/'SOLO' differ only in case: not reported here
+    # the spellings of 'Solo' differ only in case and padding: not reported here
     assert groups == {"acme": {"Acme Inc.", "ACME", " Acme", "Acme"},
                       "zolskitchen": {"Zol's Kitchen", "Zols Kitchen"}}
     assert {r.company_label for r in out if r.match_key == "acme"} == {" Acme"}

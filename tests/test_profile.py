@@ -70,3 +70,10 @@ def test_rows_matching_inline_and_join_agree(spark):
     joined = profile.rows_matching(df, "company", lookup, "company", FOLDED, inline_limit=0)
     assert sorted(r.company for r in inline.collect()) == sorted(r.company for r in joined.collect()) \
         == ["ACMÉ", "Acme", "Beta"]
+
+
+def test_distinct_values_by_prefix(spark):
+    df = spark.createDataFrame([("Crypto",), ("crypto x",), ("Retail",), (None,)], "industry string")
+    found = lambda **how: sorted(r.value for r in profile.distinct_values(df, ["industry"], **how).collect())
+    assert found(prefix="Crypto") == ["Crypto"]
+    assert found(prefix="Crypto", collation=FOLDED) == ["Crypto", "crypto x"]

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewash.plans import layoff_reports, layoffs, retail, retail_reports
@@ -104,3 +105,10 @@ def test_streams_over_an_empty_landing_folder(spark):
     assert jobs.read_repeat_customers(spark, f"{root}/rc").count() == 0
     assert jobs.read_layoffs_by_year(spark, f"{root}/ly").count() == 0
     assert jobs.read_prepared(spark, f"{root}/pr").count() == 0
+
+
+def test_reading_a_folder_without_a_stream_is_an_error(spark):
+    root, _, _ = _folders()
+    for read in (jobs.read_repeat_customers, jobs.read_prepared, jobs.read_clean_layoffs):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read(spark, f"{root}/mistyped").count()
