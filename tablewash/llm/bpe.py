@@ -18,6 +18,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +27,7 @@ from tablewash.llm.rows import add_columns, in_slices
 
 WORD_END = "\n"  # no token holds this character, as byte-level alphabets have only printable ones
 MEMO_WORDS = 400_000
+UNUSUAL = re.compile("[^\t\n\r -~\xa1-\xff]")  # beyond these, only the library normalises and splits
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,16 +36,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class _Memo(dict):
-    """Results by key; starts anew when full, so that its memory stays bounded."""
+    """Results by key, in bounded memory: when full, only keys asked for again are carried over."""
 
     def __init__(self, make):
         super().__init__()
         self.make = make
+        self.older: dict = {}
 
     def __missing__(self, key):
         if len(self) >= MEMO_WORDS:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.make(key)
+        value = self.older.get(key)
+        self[key] = value = self.make(key) if value is None else value
         return value
 
 
@@ -57,6 +62,7 @@ class BytePairs:
         self._library = Tokenizer.from_file(path)
         self._lowers = "Lowercase" in json.dumps(spec["normalizer"])
         self._suffix = model["end_of_word_suffix"] or ""
+        self._end = WORD_END if self._suffix else ""
         own = {self._own(text): number for text, number in model["vocab"].items()}
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         made: dict[str, tuple[str, str]] = {}
@@ -77,7 +83,17 @@ class BytePairs:
         self._automaton.make_automaton()
         self._fits = _Memo(lambda pair: self._compatible(*pair))
         self._words = _Memo(self._encode_word)
-        self._chunks = _Memo(self._encode_chunk)
+        self._usual = _Memo(lambda word: self._encode_word(self._letters_of(word) + self._end))
+        self._chunks = _Memo(self._plain)
+        # the byte-level alphabet: printable bytes stand for themselves, others follow from 256 on
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        self._alphabet = {b: 256 + k for k, b in enumerate(others)}
+        split = spec["pre_tokenizer"]["pretokenizers"][0]
+        pattern = split["pattern"]["Regex"]
+        for kind in (r"\p{L}", r"\p{N}"):  # written out for the usual characters, which is faster to match
+            pattern = pattern.replace(kind, "".join(c for c in map(chr, range(256)) if regex.match(kind, c)))
+        self._split = re.compile(pattern).findall
 
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = {text: np.uint32(number).tobytes() for text, number in special.items()}
@@ -116,7 +132,10 @@ class BytePairs:
         longest: list[int | None] = [None] * size
         for end, token in self._automaton.iter(word):
             longest[end + 1 - length[token]] = token
-        closed, chosen, at, token = set(), [], 0, longest[0]
+        token = longest[0]
+        if token is not None and length[token] == size:
+            return self._ids[token]
+        closed, chosen, at = set(), [], 0
         while at < size:
             if token is None:
                 closed.add(at)
@@ -131,21 +150,22 @@ class BytePairs:
                 token = shorter[token]
         return b"".join([self._ids[t] for t in chosen])
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if self._borders and (parts := self._borders.split(chunk))[1:]:
-            return b"".join(self._special.get(p) or self._plain(p) for p in parts if p)
-        return self._plain(chunk)
+    def _letters_of(self, word: str) -> str:
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self._alphabet)
 
     def _plain(self, chunk: str) -> bytes:
-        end = WORD_END if self._suffix else ""
-        if chunk.isascii() and chunk.isalpha():  # one word, which byte-level alphabets write as it is
-            return self._words[(chunk.lower() if self._lowers else chunk) + end]
         text = self._library.normalizer.normalize_str(chunk)
-        return b"".join([self._words[word + end] for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)])
+        return b"".join([self._words[word + self._end] for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)])
+
+    def _part(self, text: str) -> bytes:
+        if UNUSUAL.search(text):
+            return b"".join(map(self._chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self._usual.__getitem__, self._split(text.lower() if self._lowers else text)))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers; no word may hold a space."""
-        return b"".join(map(self._chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        parts = self._borders.split(text) if self._borders else [text]
+        return b"".join([self._special.get(p) or self._part(p) for p in parts if p])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' texts with single spaces between them, as UTF-8."""
