@@ -8,6 +8,7 @@ takes in one pass.  Training repeats the expected piece counts over the words of
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,12 +28,51 @@ START = "▁"
 MEMO_WORDS = 400_000
 
 
+class Pieces:
+    """The pieces of a vocabulary, numbered from 1; 0 is any other single character.
+
+    Pieces of several characters form a tree, kept as a table of steps by node and character, so
+    that all spans of many words are looked up together.
+    """
+
+    def __init__(self, number: dict[str, int]):
+        self.count = len(number) + 1
+        self._single = np.zeros(sys.maxunicode + 1, np.int32)
+        self._letter = np.zeros(sys.maxunicode + 1, np.int32)
+        longer = [p for p in number if len(p) > 1]
+        letters = {c: k for k, c in enumerate(sorted(set("".join(longer))), 1)}
+        for c, k in letters.items():
+            self._letter[ord(c)] = k
+        nodes = {start: k for k, start in enumerate(sorted({p[:n] for p in longer for n in range(len(p) + 1)}, key=len), 1)}
+        self._step = np.zeros((len(nodes) + 1, len(letters) + 1), np.int32)  # node 0: no piece goes on like this
+        self._piece = np.full(len(nodes) + 1, -1, np.int32)
+        for start, k in nodes.items():
+            if start:
+                self._step[nodes[start[:-1]], letters[start[-1]]] = k
+        for p, k in number.items():
+            if len(p) == 1:
+                self._single[ord(p)] = k
+            else:
+                self._piece[nodes[p]] = k
+
+    def in_words(self, words: list[str], size: int) -> np.ndarray:
+        """The piece of each span of words that all have ``size`` characters; -1 where there is none."""
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), size)
+        letters = self._letter[characters]
+        out = np.empty((len(words), len(_spans(size))), np.int32)
+        node = np.ones_like(letters)
+        for length, columns in enumerate(_columns(size), 1):
+            node = self._step[node[:, : size - length + 1], letters[:, length - 1 :]]
+            out[:, columns] = self._single[characters] if length == 1 else self._piece[node]
+        return out
+
+
 @lru_cache(maxsize=1)
-def _vocabulary(path: str) -> dict[str, int]:
-    """Numbers from 1 of the vocabulary's lower-case pieces; 0 is any other single character."""
+def _vocabulary(path: str) -> Pieces:
+    """The lower-case pieces of a vocabulary file, read once in each Python worker."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(k).lower() for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_byte(k))}
-    return {p: k for k, p in enumerate(sorted(p for p in pieces if len(p) <= LONGEST_PIECE), 1)}
+    return Pieces({p: k for k, p in enumerate(sorted(p for p in pieces if 0 < len(p) <= LONGEST_PIECE), 1)})
 
 
 @lru_cache(maxsize=None)
@@ -40,23 +80,24 @@ def _spans(size: int) -> list[tuple[int, int]]:
     return [(i, j) for j in range(1, size + 1) for i in range(max(0, j - LONGEST_PIECE), j)]
 
 
+@lru_cache(maxsize=None)
+def _columns(size: int) -> list[list[int]]:
+    """For each length, where its spans stand in ``_spans``, by their start."""
+    place = {span: k for k, span in enumerate(_spans(size))}
+    return [[place[i, i + n] for i in range(size - n + 1)] for n in range(1, min(size, LONGEST_PIECE) + 1)]
+
+
 def words_of(text: str) -> list[str]:
     return LETTERS.findall(text.lower())
 
 
-def _lattices(words: list[str], vocabulary: dict[str, int]) -> Iterator[tuple[list[int], int, np.ndarray]]:
+def _lattices(words: list[str], vocabulary: Pieces) -> Iterator[tuple[list[int], int, np.ndarray]]:
     """Words of one length at a time: their places, the length, and the piece of each span (-1: none)."""
     by_size: dict[int, list[int]] = {}
     for k, word in enumerate(words):
         by_size.setdefault(len(word) + 1, []).append(k)
-    get = vocabulary.get
     for size, places in by_size.items():
-        spans = _spans(size)
-        found = [get(w[i:j], -1) for w in (START + words[k] for k in places) for i, j in spans]
-        pieces = np.array(found, np.int32).reshape(len(places), len(spans))
-        single = np.array([j - i == 1 for i, j in spans])
-        pieces[:, single] = np.maximum(pieces[:, single], 0)
-        yield places, size, pieces
+        yield places, size, vocabulary.in_words([START + words[k] for k in places], size)
 
 
 def _forward(size: int, chance: np.ndarray) -> np.ndarray:
@@ -73,7 +114,7 @@ def _chances(table: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     return np.vstack([table, np.zeros(table.shape[1])])[pieces]
 
 
-def log_likelihoods(words: list[str], vocabulary: dict[str, int], table: np.ndarray) -> np.ndarray:
+def log_likelihoods(words: list[str], vocabulary: Pieces, table: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language."""
     parts = [(k, w[a : a + LONGEST_WORD]) for k, w in enumerate(words) for a in range(0, len(w), LONGEST_WORD)]
     out = np.zeros((len(words), table.shape[1]))
@@ -83,7 +124,7 @@ def log_likelihoods(words: list[str], vocabulary: dict[str, int], table: np.ndar
     return out
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModel:
     """Piece probabilities, a row a piece and a column a language."""
 
@@ -134,7 +175,7 @@ def fit_languages(texts: DataFrame, path: str, text_col: str = "text", label_col
     words = chosen.select("language", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
     words = store(words.groupBy("language", "word").agg(F.count("*").alias("uses")), "language")
     languages = sorted(r["language"] for r in words.select("language").distinct().collect())
-    size = len(_vocabulary(path)) + 1
+    size = _vocabulary(path).count
     model = LanguageModel(languages, np.full((size, len(languages)), 1 / size), path)
     for _ in range(passes if languages else 0):
         counts = words.mapInArrow(_expected(model), "piece long, language long, uses double").groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toPandas()
@@ -169,6 +210,12 @@ class _Scorer:
         return [self.scores[np.fromiter(map(self.places.__getitem__, t), np.int64, len(t))].sum(0) for t in texts]
 
 
+@lru_cache(maxsize=1)
+def _scorer(model: LanguageModel) -> _Scorer:
+    """The scorer of a shared model, which a Python worker keeps from one task to the next."""
+    return _Scorer(model)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of the same name.
 
@@ -179,7 +226,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, languages = _Scorer(shared.value), shared.value.languages
+        scorer, languages = _scorer(shared.value), shared.value.languages
         for batch in in_slices(batches):
             texts = [words_of(t) if t and languages else [] for t in batch.column("text").to_pylist()]
             found, scores = [], []

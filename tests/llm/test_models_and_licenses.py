@@ -6,7 +6,7 @@ from tablewash.llm import bpe, jobs, language, license_scan, quality
 
 
 def test_all_segmentations_are_summed():
-    vocabulary = {"▁": 1, "▁a": 2, "a": 3, "b": 4, "ab": 5, "▁ab": 6}
+    vocabulary = language.Pieces({"▁": 1, "▁a": 2, "a": 3, "b": 4, "ab": 5, "▁ab": 6})
     table = np.array([[0.01], [0.1], [0.2], [0.05], [0.3], [0.15], [0.07]])
     by_hand = 0.07 + 0.2 * 0.3 + 0.1 * 0.15 + 0.1 * 0.05 * 0.3
     assert np.allclose(np.exp(language.log_likelihoods(["ab", "c"], vocabulary, table)[:, 0]), [by_hand, 0.1 * 0.01])
