@@ -38,10 +38,9 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long passages that the corpus repeats; those left empty go."""
-    left = suffix_dedup.drop_repeats(docs)
-    # a cut may fall inside a character; its other bytes go too
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", ""))
+    """Documents without the passages of more than 50 words that the corpus repeats; those left empty go."""
+    left = suffix_dedup.drop_repeated_passages(docs, words=51)
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     left = left.withColumn("text", text).where("size(removed) = 0 OR length(trim(text)) > 0")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.hashing import RangeHash
+from tablewash.llm.hashing import RangeHash, word_bounds
 from tablewash.llm.rows import KEY, add_columns, flat, in_slices, keyed, numbers, store, with_row
 
 BLOCK = 1 << 20
@@ -270,6 +270,40 @@ def _merge_shards(table: pa.Table) -> pa.Table:
     return pa.table({"key_hi": found[:, 0], "key_lo": found[:, 1], "start": found[:, 2], "stop": found[:, 2] + 1})
 
 
+def _joined(ranges: list[dict] | None, width: int) -> list[list[int]]:
+    """Sorted spans of bytes that the windows of ``width`` bytes in ``ranges`` cover."""
+    own: list[list[int]] = []
+    for start, stop in sorted((r["start"], r["stop"] + width - 1) for r in ranges or ()):
+        if own and start <= own[-1][1]:
+            own[-1][1] = max(own[-1][1], stop)
+        else:
+            own.append([start, stop])
+    return own
+
+
+def _word_windows(width: int, words: int):
+    """Place and hash of each string of ``words`` whole words inside the repeated spans."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            values, offsets = flat(batch.column("bytes"))
+            keys = numbers(batch.column("key_hi")), numbers(batch.column("key_lo"))
+            for row, ranges in enumerate(batch.column("ranges").to_pylist()):
+                text = values[offsets[row] : offsets[row + 1]]
+                start, stop = word_bounds(text)
+                found = []
+                for begin, end in _joined(ranges, width):
+                    first, last = np.searchsorted(start, begin), np.searchsorted(stop, end, "right")
+                    if last - first >= words:
+                        found.append((start[first : last - words + 1], stop[first + words - 1 : last]))
+                if found:
+                    begins, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+                    columns = [*(np.full(len(begins), k[row]) for k in keys), begins, ends, RangeHash(text).ranges(begins, ends).view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*KEY, "start", "stop", "print"])
+
+    return run
+
+
 def _remove(width: int):
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
@@ -277,12 +311,7 @@ def _remove(width: int):
         for batch in in_slices(batches):
             kept, spans = [], []
             for text, ranges in zip(batch.column("bytes").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-                own, parts, at = [], [], 0
-                for start, stop in sorted((r["start"], r["stop"] + width - 1) for r in ranges or ()):
-                    if own and start <= own[-1][1]:
-                        own[-1][1] = max(own[-1][1], stop)
-                    else:
-                        own.append([start, stop])
+                own, parts, at = _joined(ranges, width), [], 0
                 for start, stop in own:
                     parts.append(text[at:start])
                     at = stop
@@ -295,17 +324,8 @@ def _remove(width: int):
     return run
 
 
-def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 400,
-                   shard_runs: int = 4096) -> DataFrame:
-    """``docs`` without the bytes covered by any repeated string of ``width`` bytes.
-
-    A string repeats when it also starts anywhere else, in the same text or another one; matches
-    never cross texts, and overlaps count.  Returns every row with two more columns, which replace
-    columns of the same name: ``kept`` (the bytes left, which may end inside a character) and
-    ``removed`` (the sorted spans of bytes taken out).  NULL counts as empty, and texts shorter
-    than ``width`` never match.  ``shard_runs`` is how many runs of one anchor a shard sorts.
-    """
-    source = keyed(docs, id_col, text_col)
+def _repeated(source: DataFrame, width: int, shard_runs: int) -> DataFrame:
+    """The ranges of repeated windows in each row of ``source`` that has any."""
     runs = source.drop("id").mapInArrow(_find_runs(width), _RUNS)
     often = runs.groupBy("anchor").agg(F.sum("times").alias("places")).where("places > 1").select("anchor")
     runs = store(runs.join(often, "anchor"), "suffix_dedup")
@@ -325,6 +345,41 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     merged = (found.where("part is not null").select("anchor", "part", "prints", "places").groupBy("anchor", "part")
               .applyInArrow(_merge_shards, "key_hi long, key_lo long, start long, stop long"))
 
-    ranges = whole.union(single).union(merged).groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    return whole.union(single).union(merged).groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+
+
+def _without(docs: DataFrame, id_col: str, text_col: str, ranges: DataFrame, width: int) -> DataFrame:
+    """``docs`` with what is left of their texts without the windows in ``ranges``."""
     rows = with_row(docs, id_col, text_col).join(ranges.hint("shuffle_hash"), KEY, "left").drop(*KEY)
     return add_columns(rows, _remove(width), "kept binary, removed array<struct<start:long,stop:long>>")
+
+
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 400,
+                   shard_runs: int = 4096) -> DataFrame:
+    """``docs`` without the bytes covered by any repeated string of ``width`` bytes.
+
+    A string repeats when it also starts anywhere else, in the same text or another one; matches
+    never cross texts, and overlaps count.  Returns every row with two more columns, which replace
+    columns of the same name: ``kept`` (the bytes left, which may end inside a character) and
+    ``removed`` (the sorted spans of bytes taken out).  NULL counts as empty, and texts shorter
+    than ``width`` never match.  ``shard_runs`` is how many runs of one anchor a shard sorts.
+    """
+    return _without(docs, id_col, text_col, _repeated(keyed(docs, id_col, text_col), width, shard_runs), width)
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 51,
+                           shard_runs: int = 4096) -> DataFrame:
+    """``docs`` without the passages of at least ``words`` whole words that repeat byte for byte.
+
+    Words stand between ASCII white space.  Returns the same columns as ``drop_repeats``; cuts begin
+    and end at words, so ``kept`` never ends inside a character.
+    """
+    width = 2 * words - 1  # one byte a word and one between them is the shortest passage
+    source = keyed(docs, id_col, text_col).drop("id")
+    repeated = _repeated(source, width, shard_runs)
+    # neighbouring short repeats can form a long span, so whole passages are counted again
+    windows = source.join(repeated.hint("shuffle_hash"), KEY).mapInArrow(_word_windows(width, words), "key_hi long, key_lo long, start long, stop long, print long")
+    windows = store(windows, "suffix_dedup")
+    often = windows.groupBy("print").count().where("count > 1").select("print")
+    ranges = windows.join(often, "print").groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    return _without(docs, id_col, text_col, ranges, 1)

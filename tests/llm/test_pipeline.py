@@ -20,3 +20,18 @@ def test_odd_and_empty_tables(spark, odd_dir):
         for _, stage in corpus_pipeline.STAGES:
             table = corpus_pipeline.store(stage(spark, table, odd_dir), "test_pipeline")
         table.count()
+
+
+def table(spark, texts):
+    rows = [(i, text, "en", "web", len(text)) for i, text in texts]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_repeated_passages_of_more_than_50_words_go(spark):
+    """Invented texts: a passage of 51 short words goes, one of 50 stays, and so do two short ones in a row."""
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    long, short, left, right = words("a", 51), words("b", 50), words("c", 30), words("d", 30)
+    texts = [f"one {long} two", f"three {long} four", f"five {short} six", f"seven {short} eight",
+             f"nine {left} {right} ten", f"eleven {left} twelve", f"thirteen {right} fourteen", long]
+    found = corpus_pipeline.without_repeats(spark, table(spark, enumerate(texts)), "")
+    assert {r.doc_id: r.text for r in found.collect()} == {0: "one  two", 1: "three  four", **dict(enumerate(texts[2:7], 2))}
