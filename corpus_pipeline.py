@@ -33,7 +33,7 @@ def one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by similar five-word runs; texts without words stay."""
     groups = ngram_join.similar_groups(docs)
-    kept = groups.where("size > 0").groupBy("component").agg(F.min(F.struct("id", *KEY)).alias("first")).select("first.key_hi", "first.key_lo")
+    kept = groups.where("size > 0").groupBy("group").agg(F.min(F.struct("id", *KEY)).alias("first")).select("first.key_hi", "first.key_lo")
     return _only(docs, kept.union(groups.where("size = 0").select(*KEY)))
 
 

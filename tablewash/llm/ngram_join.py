@@ -236,8 +236,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Sets hold the distinct runs of five words, A-Z as a-z; a text with fewer words has its whole
     sequence as its only member.  Returns one row per document: the row key, ``id``, ``size`` of
-    its set, and ``component``, the smallest id reachable by links.  A text without words (NULL,
-    empty, blank) is linked with nothing and is its own component.  Repeated ids stay separate rows.
+    its set, ``component``, the smallest id reachable by links, and ``group``, which tells groups
+    apart whatever their ids.  A text without words (NULL, empty, blank) is linked with nothing, is
+    its own component and has no ``group``.  Repeated ids stay separate rows.
     """
     spark, job = docs.sparkSession, "ngram_join"
     source = keyed(docs, id_col, text_col)
@@ -297,4 +298,4 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = described.select(*KEY, "id", "size", "class").join(groups, "class", "left")
     members = members.withColumn("component", F.coalesce("component", "class"))
     smallest = members.where("class is not null").groupBy("component").agg(F.min("id").alias("smallest"))
-    return members.join(smallest, "component", "left").select(*KEY, "id", "size", F.coalesce("smallest", "id").alias("component"))
+    return members.join(smallest, "component", "left").select(*KEY, "id", "size", F.coalesce("smallest", "id").alias("component"), F.col("component").alias("group"))

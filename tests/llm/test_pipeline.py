@@ -35,3 +35,10 @@ def test_repeated_passages_of_more_than_50_words_go(spark):
              f"nine {left} {right} ten", f"eleven {left} twelve", f"thirteen {right} fourteen", long]
     found = corpus_pipeline.without_repeats(spark, table(spark, enumerate(texts)), "")
     assert {r.doc_id: r.text for r in found.collect()} == {0: "one  two", 1: "three  four", **dict(enumerate(texts[2:7], 2))}
+
+
+def test_unrelated_texts_with_missing_or_repeated_ids_stay(spark):
+    """Invented texts: only the copy in other case goes."""
+    texts = [(None, "red green blue"), (None, "one two three"), (None, "ONE two three"), (7, "up and down"), (7, "left and right"), (None, "")]
+    found = corpus_pipeline.one_of_similar(spark, table(spark, texts), "")
+    assert sorted(r.text.lower() for r in found.collect()) == ["", "left and right", "one two three", "red green blue", "up and down"]
