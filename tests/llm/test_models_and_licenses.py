@@ -54,6 +54,17 @@ def test_license_notices_with_small_edits(spark):
     assert rows[0][1].encode()[first.start : first.stop] == b"Released under the MIT License" and first.coverage == 1
 
 
+def test_related_licenses_keep_their_own_names():
+    """Every notice and whole text gets its own name, also amid invented words; unknown versions get none."""
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    names = lambda text: [m[0] for m in index.scan(np.frombuffer(text.encode(), np.uint8), 0.8, 4)]
+    for name, texts in license_scan.TEMPLATES.items():
+        for text in texts:
+            assert names(f"some words before {text} and some after") == [name]
+    assert names("This work is licensed under a Creative Commons Attribution 3.0 International License.") == []
+    assert names(license_scan.TEXTS["MIT"][:500]) == []
+
+
 def test_a_token_may_only_follow_where_merging_leaves_the_border():
     pairs = bpe.byte_pairs(bpe.tokenizer_path("word_bpe_49k.json"))
     assert len(pairs.encode("the")) == 4
