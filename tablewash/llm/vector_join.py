@@ -145,25 +145,14 @@ def _links(least: float):
     return run
 
 
-def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9) -> DataFrame:
-    """Links and linked groups of vectors with a cosine of at least ``least``, in double precision.
-
-    Returns one row per vector: ``id``, ``n_links`` (other rows linked directly) and ``component``
-    (the smallest id reachable by links, its own included).  Equal vectors are joined once and
-    counted with their copies.  Vectors that are NULL, zero, hold NULL or non-finite components, or
-    differ in length from most others, link with nothing.
-    """
+def _of_one_length(rows: DataFrame, size: int, least: float) -> DataFrame:
+    """Links and groups of usable vectors with ``size`` components each."""
     job, reach = "vector_join", float(np.sqrt(2 - 2 * least)) + 1e-9
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    sizes = rows.where(_usable("vector")).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    usable = _usable("vector") & (F.size("vector") == sizes["size"])
-    distinct = store(rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("smallest"))
+    distinct = store(rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("smallest"))
                      .withColumn("node", F.monotonically_increasing_id()), job)
 
     placed = distinct.select("node", "copies", "vector").mapInArrow(
-        _place(_leading_axes(distinct, sizes["size"]), reach),
+        _place(_leading_axes(distinct, size), reach),
         f"node long, copies long, vector {distinct.schema['vector'].dataType.simpleString()}, at array<double>, cells array<int>")
     placed = store(placed, job)
     parts = max(1, placed.count() // (8 * BLOCK_ROWS))
@@ -185,5 +174,20 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     known = distinct.join(counted, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = known.groupBy("component").agg(F.min("smallest").alias("smallest_id"))
     known = known.join(smallest, "component").select("vector", "n_links", "smallest_id")
-    alone = rows.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    return rows.where(usable).join(known, "vector").select("id", "n_links", F.coalesce("smallest_id", "id").alias("component")).union(alone)
+    return rows.join(known, "vector").select("id", "n_links", F.coalesce("smallest_id", "id").alias("component"))
+
+
+def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9) -> DataFrame:
+    """Links and linked groups of vectors with a cosine of at least ``least``, in double precision.
+
+    Returns one row per vector: ``id``, ``n_links`` (other rows linked directly) and ``component``
+    (the smallest id reachable by links, its own included).  Equal vectors are joined once and
+    counted with their copies.  Only vectors of one length are compared with each other.  Those that
+    are NULL, zero, or hold NULL or non-finite components link with nothing.
+    """
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    usable, size = _usable("vector"), F.size("vector")
+    found = rows.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    for length in sorted(r["size"] for r in rows.where(usable).select(size.alias("size")).distinct().collect()):
+        found = _of_one_length(rows.where(usable & (size == length)), length, least).union(found)
+    return found
