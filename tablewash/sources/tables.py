@@ -94,12 +94,23 @@ def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFra
 
 
 def clone_table(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
-    """A table shaped like ``df`` (``CREATE TABLE LIKE``) that holds every row of it.
+    """An empty table shaped like ``df``, to which every row of it is then appended.
 
-    Running it again replaces the table, so contents are never doubled; as with
-    :func:`snapshot`, a failed write leaves the older one.  Returns the table read back.
+    The table is filled under a temporary name and then replaces an older one, so contents are
+    never doubled and a failed write leaves the older table.  Returns the table read back.
     """
-    return snapshot(df, database, table, location)
+    spark = df.sparkSession
+    working_database(spark, database)
+    full, filling = f"{database}.{table}", f"{database}.{table}_{uuid.uuid4().hex}"
+    spark.catalog.createTable(filling, path=location, source="parquet", schema=df.schema)
+    try:
+        df.write.insertInto(filling)
+    except Exception:
+        spark.sql(f"DROP TABLE {_quote(filling)}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
+    spark.sql(f"ALTER TABLE {_quote(filling)} RENAME TO {_quote(full)}")
+    return spark.table(full)
 
 
 def insert_typed(

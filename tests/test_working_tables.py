@@ -1,6 +1,7 @@
 """Working copies: a re-run replaces the old copy, never appends to it."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewash.plans import layoffs, retail
@@ -24,6 +25,21 @@ def test_clone_is_never_doubled(spark, sf001):
     assert [(f.name, f.dataType) for f in again.schema] == [(f.name, f.dataType) for f in raw.schema]
 
 
+def test_clone_appends_to_an_empty_table(spark, monkeypatch):
+    appended = []
+    insert = DataFrameWriter.insertInto
+
+    def watched(writer, name, *rest):
+        appended.append(spark.table(name).count())
+        insert(writer, name, *rest)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+    for _ in range(2):
+        assert clone_table(spark.range(3), "tablewash_work", "cloned", run_folder(spark, "cloned")).count() == 3
+    assert appended == [0, 0]
+    assert [t.name for t in spark.catalog.listTables("tablewash_work") if t.name.startswith("cloned")] == ["cloned"]
+
+
 @pytest.mark.parametrize("copy", [snapshot, clone_table])
 def test_failed_write_leaves_the_older_table(spark, copy):
     good = spark.range(3)
