@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm import bpe, exact_dedup, language, license_scan, ngram_join, packing, quality, suffix_dedup, token_counts, vector_join
+from tablewash.llm import (
+    bpe, exact_dedup, language, license_scan, mixing, ngram_join, packing, quality, suffix_dedup, token_counts, vector_join, whitening,
+)
 from tablewash.llm.rows import documents, store
 from tablewash.sources.tables import load_table, run_folder
 
@@ -88,3 +90,27 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.9."""
     groups = vector_join.similar_vectors(load_table(spark, folder, "embeddings"))
     return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of each embedding, and its exact squared distance from the mean."""
+    vectors = load_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    exact = "decimal(38,0)"
+    distances = F.zip_with("units", F.array(*map(F.lit, model.sums)), lambda x, total: x * F.lit(model.count) - total)
+    deviation = F.aggregate(distances, F.lit(0).cast(exact), lambda found, d: (found + (d.cast("decimal(19,0)") * d.cast("decimal(19,0)"))).cast(exact))
+    found = whitening.whiten(vectors, model).select("vec_id", deviation.cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.element_at(F.array(*map(F.lit, model.explained.tolist())), F.col("place") + 1)
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                        explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    mix = mixing.mix_sources(documents(spark, folder))
+    taken = mix.pieces.groupBy("source_number", "offset").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
+    place = F.when(F.col("size") > 0, F.col("offset")).alias("offset")  # a document without words shares its place with the next
+    found = mix.documents.select("id", "size", "source_size", "target", "source_number", place).join(taken, ["source_number", "offset"], "left")
+    return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
