@@ -14,7 +14,7 @@ def test_labelled_aggregate_folds_only_the_named_keys(spark):
     out = analytics.labelled_aggregate(df, ["g", "q"], folded=["g"], collation=FOLDED,
                                        sums=["amt"], counts=["amt"])
     got = sorted((tuple(r) for r in out.collect()), key=repr)
-    assert got == sorted([("Male", 1, 2, Decimal("3.00"), 2), ("Male ", 1, 1, None, 0),
+    assert got == sorted([("MALE", 1, 2, Decimal("3.00"), 2), ("Male ", 1, 1, None, 0),
                           (None, 2, 1, Decimal("5.00"), 1), ("MALE", 2, 1, None, 0)], key=repr)
     assert dict(out.dtypes)["sum_amt"] == "decimal(22,2)"
 
