@@ -20,16 +20,27 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_language_of_odd_texts(spark):
-    rows = [(1, None, "x"), (2, "", "y"), (3, "123 ?!", "z"), (4, "a" * 5000, "x"), (5, "the and of", "en"), (6, "的 é", None)]
+    rows = [(1, None, "x"), (2, "", "y"), (3, "123 ?!", "z"), (4, "a" * 5000, "x"), (5, "the and of", "en"), (6, "的 é", None), (7, "² ½ ①", "y"), (5, "the and of", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string").withColumnRenamed("score", "lang")
     model = language.fit_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_language(docs, model).collect()}
-    assert found[1] == found[2] == found[3] == ("und", 0.0)
+    assert found[1] == found[2] == found[3] == found[7] == ("und", 0.0)
     assert found[5][0] == "en" and all(0 <= s <= 1 for _, s in found.values())
     nothing = language.fit_languages(docs.limit(0), model.path)
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    """Invented texts: a thousand copies of one leave room for the other; a long run of letters is learned whole."""
+    run = "abcdefgh" * 20 + "的"
+    docs = spark.createDataFrame([("one two", "en")] * 1000 + [(run, "en"), ("drei", "de")], "text string, lang string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language.fit_languages(docs, path, per_language=2, passes=1)
+    once = language.fit_languages(docs.distinct(), path, passes=1)
+    assert model.languages == ["de", "en"] and np.allclose(model.table, once.table)
+    assert language.log_likelihoods(["的"], language._vocabulary(path), model.table)[0].argmax() == 1
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     found = jobs.text_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()
