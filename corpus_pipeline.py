@@ -42,7 +42,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     left = suffix_dedup.drop_repeated_passages(docs, words=51)
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     left = left.withColumn("text", text).where("size(removed) = 0 OR length(trim(text)) > 0")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -152,6 +152,34 @@ def missing_profile(df: DataFrame, cols: Sequence[str] | None = None, threshold:
     )
 
 
+def value_changes(df: DataFrame, cols: Sequence[str], before: str) -> DataFrame:
+    """How often each column was filled, emptied or changed since ``before``, a struct of its earlier values.
+
+    ``column_name, filled, emptied, changed``; one pass.  Values compare in binary.  Where the type
+    differs, the column was converted, and a value that survived that counts as unchanged.
+    """
+    require_columns(df, [*cols, before])
+    counts = []
+    for c in cols:
+        old, new = F.col(before).getField(c), F.col(c)
+        converted = df.schema[before].dataType[c].dataType != df.schema[c].dataType
+        counts.append(F.struct(F.count_if(old.isNull() & new.isNotNull()).alias("filled"), F.count_if(old.isNotNull() & new.isNull()).alias("emptied"),
+                               (F.lit(0).cast("long") if converted else F.count_if(old != new)).alias("changed")).alias(c))
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}.filled"), F.col(f"{c}.emptied"), F.col(f"{c}.changed")) for c in cols]
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def long_form(df: DataFrame, keys: Mapping[str, str | None], name: str, value_type: str) -> DataFrame:
+    """A report as one row per row and measure: ``report``, the keys as text, ``measure`` and ``value``.
+
+    ``keys`` maps an output name to a key column, or to None where the report has no such key.
+    """
+    measures = [c for c in df.columns if c not in keys.values()]
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast(value_type).alias("value")) for c in measures])
+    found = [(F.col(c) if c else F.lit(None)).cast("string").alias(out) for out, c in keys.items()]
+    return df.select(F.lit(name).alias("report"), *found, F.inline(values))
+
+
 def find_donors(
     df: DataFrame,
     keys: Sequence[str],

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.rows import store
+from tablewash.sources.tables import store
 
 
 def in_pieces(rows: DataFrame, order: Sequence[str], job: str) -> DataFrame:
@@ -43,3 +43,14 @@ def running(pieces: DataFrame, group: Sequence[str], order: Sequence[str], total
         same &= F.col(g).eqNullSafe(F.col(f"_group_{g}"))
     added = [(F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).cast(within.schema[name].dataType).alias(name) for name in totals]
     return within.join(F.broadcast(carried), same, "left").select(*pieces.columns, *added)
+
+
+def rows_below(df: DataFrame, value: str, out: str) -> DataFrame:
+    """``df`` with the number of its rows whose ``value`` is smaller, however many values there are.
+
+    Equal values are counted once and totalled in pieces, so no task orders all rows.  NULL counts
+    as the smallest value.
+    """
+    counts = in_pieces(df.groupBy(F.col(value).alias("_value")).agg(F.count("*").alias("_rows")), ["_value"], "rows_below")
+    below = store(running(counts, [], ["_value"], {"_until": F.col("_rows")}).select("_value", (F.col("_until") - F.col("_rows")).alias(out)), "rows_below")
+    return df.join(below, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")

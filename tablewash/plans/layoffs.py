@@ -26,6 +26,7 @@ the list of unparsable dates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,10 +179,10 @@ def date_errors(raw: DataFrame) -> DataFrame:
     return raw.filter(is_unparsable("date", US_DATE))
 
 
-def finish_cleaning(staged: DataFrame, src: LayoffSources) -> DataFrame:
-    """Steps 6-9 over deduplicated, standardized, dated rows (nine columns, raw order)."""
+def finish_cleaning(staged: DataFrame, src: LayoffSources, also: Sequence[str] = ()) -> DataFrame:
+    """Steps 6-9 over deduplicated, standardized, dated rows (nine columns, raw order, then ``also``)."""
     out = drop_unmeasured(fill_industry(staged, src.overrides))
-    return fix_locations(out, src.location_fixes, FOLDED).select(*LAYOFFS_COLUMNS)
+    return fix_locations(out, src.location_fixes, FOLDED).select(*LAYOFFS_COLUMNS, *also)
 
 
 def row_counts(src: LayoffSources, full_key: bool = False) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import FOLDED, fold, trim_spaces
-from tablewash.sources.tables import load_table
+from tablewash.plans.layoffs import STANDARDIZE_LAYOFF_LABELS_SQL, standardize_labels
+from tablewash.plans.sqltext import fold as sql_fold
+from tablewash.sources.tables import load_table, store
 
 #: Legal-form words dropped from the end of a name before matching.
 LEGAL_SUFFIXES = ["inc", "incorporated", "llc", "ltd", "limited", "corp", "corporation", "co",
@@ -65,4 +67,41 @@ def run_near_duplicate_companies(spark: SparkSession, source_dir: str) -> DataFr
     return near_duplicate_companies(load_table(spark, source_dir, "layoffs"))
 
 
-__all__ = ["LEGAL_SUFFIXES", "match_key", "near_duplicate_companies", "run_near_duplicate_companies"]
+def company_name_families(standardized: DataFrame) -> DataFrame:
+    """``company, longer_name, same_place_and_industry``: names that begin another name, up to a space.
+
+    Each name is cut at its spaces and the beginnings are looked up among all names, so a name costs
+    as many keys as it has words and no two names are compared.  The last column tells whether some
+    report of each agrees in location and industry; it is looked up the same way, from the side of
+    the longer name.
+    """
+    known = standardized.filter(F.col("company").isNotNull()).select("company", "location", "industry").distinct()
+    label = F.min("company").over(Window.partitionBy(fold("company")))
+    reports = store(known.withColumn("company", label), "company_name_families")
+    names = reports.select("company").distinct()
+    words = F.split("company", " ")
+    beginnings = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda n: F.array_join(F.slice(words, 1, n), " "))
+    longer = names.filter(F.size(words) > 1).select(F.col("company").alias("longer_name"), F.explode(beginnings).alias("beginning"))
+    pairs = store(longer.join(names, fold("beginning") == fold("company")).filter("company <> longer_name").select("company", "longer_name"), "company_name_families")
+
+    place = [fold("location").alias("place"), fold("industry").alias("trade")]
+    placed = reports.filter(F.col("location").isNotNull() & F.col("industry").isNotNull()).select("company", *place).distinct()
+    of_longer = pairs.join(placed.withColumnRenamed("company", "longer_name"), "longer_name")
+    shared = of_longer.join(placed, ["company", "place", "trade"]).select("company", "longer_name").distinct()
+    found = pairs.join(shared.withColumn("shared", F.lit(True)), ["company", "longer_name"], "left")
+    return found.select("company", "longer_name", F.coalesce("shared", F.lit(False)).alias("same_place_and_industry")).orderBy("company", "longer_name")
+
+
+def run_company_name_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies whose whole name begins another one's, over the feeds in ``source_dir``."""
+    return company_name_families(standardize_labels(load_table(spark, source_dir, "layoffs")))
+
+
+#: Names that begin another name, by comparing all pairs.
+COMPANY_NAME_FAMILIES_SQL = f"""
+WITH r AS (SELECT *, {sql_fold('company')} AS k FROM ({STANDARDIZE_LAYOFF_LABELS_SQL}) WHERE company IS NOT NULL),
+n AS (SELECT k, min(company) AS company FROM r GROUP BY 1)
+SELECT a.company, b.company AS longer_name,
+       EXISTS (SELECT 1 FROM r x, r y WHERE x.k = a.k AND y.k = b.k AND {sql_fold('x.location')} = {sql_fold('y.location')}
+               AND {sql_fold('x.industry')} = {sql_fold('y.industry')}) AS same_place_and_industry
+FROM n a JOIN n b ON starts_with(b.k, a.k || ' ') ORDER BY 1, 2"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.dates import ISO_DATE, is_unparsable, parse_date
 from tablewash.operators import clean, edit
 from tablewash.plans.sqltext import iso_date
-from tablewash.sources.tables import clone_table, load_table, run_folder
+from tablewash.sources.tables import clone_table, load_table, run_folder, store
 
 #: Age bands, ends inclusive, in their declared order.
 AGE_BANDS = [(18, 25, "Young Adult"), (26, 44, "Adult"), (45, 59, "Middle Age"), (60, None, "Senior")]
@@ -28,8 +28,8 @@ PREPARED_COLUMNS = ["transaction_id", "customer_id", "gender", "age", "product_c
                     "quantity", "price_per_unit", "total_amount", "date", "age_group"]
 #: Headers of the spreadsheet export, and the feed's names for them.
 EXPORT_HEADERS = {"Transaction ID": "transaction_id", "Date": "sale_date", "Customer ID": "customer_id",
-                  "Product Category": "product_category", "Price per Unit": "price_per_unit",
-                  "Total Amount": "total_amount"}
+                  "Gender": "gender", "Age": "age", "Product Category": "product_category", "Quantity": "quantity",
+                  "Price per Unit": "price_per_unit", "Total Amount": "total_amount"}
 
 
 def with_feed_headers(raw: DataFrame) -> DataFrame:
@@ -80,6 +80,34 @@ def run_prepare_retail(spark: SparkSession, raw: DataFrame, folder: str) -> Prep
                           spark.read.parquet(f"{folder}/date_errors"))
 
 
+@dataclass(frozen=True)
+class ImportRun:
+    """The accepted transactions of one export, and those set aside for their date text."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def import_export(export: DataFrame, folder: str) -> ImportRun:
+    """Import a spreadsheet export: one row a transaction, dates converted, bad date text set aside.
+
+    Every header of :data:`EXPORT_HEADERS` must be there.  Rows with one transaction id are copies,
+    of which one is kept.  Transactions whose date text is no date go to ``folder``/quarantine as
+    they came, under their own headers.  The others go to ``folder``/accepted, with ``date`` last in
+    place of its text; a transaction without a date is accepted.  The conversion itself fails on bad
+    text, so nothing can slip through as NULL.
+    """
+    edit.require_columns(export, list(EXPORT_HEADERS))
+    once = store(export.select(*[F.col(f"`{c}`") for c in EXPORT_HEADERS]).dropDuplicates(["Transaction ID"]), "retail_import")
+    bad = is_unparsable("Date", ISO_DATE)
+    once.filter(bad).write.parquet(f"{folder}/quarantine")
+    rest = with_feed_headers(once.filter(~bad))
+    dated = clean.convert_date(rest, "sale_date", ISO_DATE, out="date", on_invalid="error")
+    dated.select(*[c for c in PREPARED_COLUMNS if c != "age_group"]).write.parquet(f"{folder}/accepted")
+    spark = export.sparkSession
+    return ImportRun(spark.read.parquet(f"{folder}/accepted"), spark.read.parquet(f"{folder}/quarantine"))
+
+
 def read_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, source_dir, "retail_transactions")
 
@@ -120,15 +148,22 @@ def run_retail_date_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- DuckDB statements of the same results ------------------------------------------
 
-_BAND = ("CASE WHEN age BETWEEN 18 AND 25 THEN 'Young Adult' WHEN age BETWEEN 26 AND 44 THEN 'Adult' "
+#: Age band of an age.
+BAND_SQL = ("CASE WHEN age BETWEEN 18 AND 25 THEN 'Young Adult' WHEN age BETWEEN 26 AND 44 THEN 'Adult' "
          "WHEN age BETWEEN 45 AND 59 THEN 'Middle Age' WHEN age >= 60 THEN 'Senior' END")
 
 #: The prepared retail table.
 PREPARE_RETAIL_SQL = f"""
 SELECT transaction_id, customer_id, gender, age, product_category, quantity, price_per_unit,
-       total_amount, {iso_date('sale_date')} AS date, {_BAND} AS age_group
+       total_amount, {iso_date('sale_date')} AS date, {BAND_SQL} AS age_group
 FROM retail_transactions"""
 
+#: The accepted transactions of an export: one row each, without those whose date text is no date.
+IMPORT_EXPORT_SQL = f"""
+SELECT DISTINCT transaction_id, customer_id, gender, age, product_category, quantity, price_per_unit, total_amount,
+       {iso_date('sale_date')} AS date
+FROM retail_transactions WHERE sale_date IS NULL OR {iso_date('sale_date')} IS NOT NULL"""
+
 #: The raw feed, copied.
 CLONE_RETAIL_SQL = "SELECT * FROM retail_transactions"
 

@@ -9,6 +9,7 @@ library, and a failed run leaves earlier copies untouched.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,6 +61,17 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/tablewash/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder of the shared checkpoint directory and read it back.
+
+    Unlike a checkpoint, the result is read by column, and its measured size tells Spark whether it
+    can be broadcast.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -75,6 +87,42 @@ def working_database(spark: SparkSession, database: str) -> str:
     return database
 
 
+def _take_name(spark: SparkSession, filled: str, full: str) -> None:
+    """Give the table ``filled`` the name ``full``; an older table of that name is dropped last."""
+    aside = f"{full}_{uuid.uuid4().hex}" if spark.catalog.tableExists(full) else None
+    if aside:
+        spark.sql(f"ALTER TABLE {_quote(full)} RENAME TO {_quote(aside)}")
+    try:
+        spark.sql(f"ALTER TABLE {_quote(filled)} RENAME TO {_quote(full)}")
+    except Exception:
+        if aside:
+            spark.sql(f"ALTER TABLE {_quote(aside)} RENAME TO {_quote(full)}")
+        raise
+    if aside:
+        spark.sql(f"DROP TABLE {_quote(aside)}")
+
+
+def publish(tables: Mapping[str, DataFrame], database: str, folder: str, written: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """Write each of ``tables`` into ``database`` under its name, replacing those of an earlier run.
+
+    All tables are written, under fresh paths in ``folder``, before the first older one is replaced,
+    so a failed write leaves the earlier set whole and no table is ever added to.  ``written`` maps
+    further names to the Parquet folders that already hold them.  Returns the tables read back.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    working_database(spark, database)
+    paths = dict(written or {})
+    for name, df in tables.items():
+        paths[name] = f"{folder}/{name}"
+        df.write.parquet(paths[name])
+    filled = {name: f"{database}.{name}_{uuid.uuid4().hex}" for name in paths}
+    for name, path in paths.items():
+        spark.catalog.createTable(filled[name], path=path, source="parquet", schema=spark.read.parquet(path).schema)
+    for name in paths:
+        _take_name(spark, filled[name], f"{database}.{name}")
+    return {name: spark.table(f"{database}.{name}") for name in paths}
+
+
 def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
     """Copy ``df`` verbatim into ``database.table`` (``CREATE TABLE AS``), replacing an old copy.
 
@@ -83,14 +131,10 @@ def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFra
     catalog, never appended to.  All rows are written before that, so a failed
     write leaves the older table in place.  Returns the table read back.
     """
-    spark = df.sparkSession
-    working_database(spark, database)
-    full = f"{database}.{table}"
-    df.write.parquet(location)
-    written = spark.read.parquet(location).schema
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    spark.catalog.createTable(full, path=location, source="parquet", schema=written)
-    return spark.table(full)
+    folder, name = location.rsplit("/", 1)
+    if name != table:
+        raise ValueError(f"the last part of {location!r} must be the table's name")
+    return publish({table: df}, database, folder)[table]
 
 
 def clone_table(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
@@ -108,8 +152,7 @@ def clone_table(df: DataFrame, database: str, table: str, location: str) -> Data
     except Exception:
         spark.sql(f"DROP TABLE {_quote(filling)}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    spark.sql(f"ALTER TABLE {_quote(filling)} RENAME TO {_quote(full)}")
+    _take_name(spark, filling, full)
     return spark.table(full)
 
 

@@ -2,9 +2,14 @@
 
 import pytest
 
+from tablewash.plans import customers as cu
+from tablewash.plans import layoff_audits as la
+from tablewash.plans import layoff_history as lh
 from tablewash.plans import layoff_reports as lr
 from tablewash.plans import layoffs as lj
+from tablewash.plans import name_matching as nm
 from tablewash.plans import retail as rj
+from tablewash.plans import retail_completion as rc
 from tablewash.plans import retail_reports as rr
 from tests.oracle import as_bag, diff, duck
 
@@ -44,6 +49,17 @@ CASES = {
     "industry_donor_pairs": (lr.run_industry_donor_pairs, lr.INDUSTRY_DONOR_PAIRS_SQL),
     "country_location_pairs": (lr.run_country_location_pairs, lr.COUNTRY_LOCATION_PAIRS_SQL),
     "company_name_variants": (lr.run_company_name_variants, lr.COMPANY_NAME_VARIANTS_SQL),
+    "company_name_families": (nm.run_company_name_families, nm.COMPANY_NAME_FAMILIES_SQL),
+    "layoff_rounds": (lh.run_layoff_rounds, lh.LAYOFF_ROUNDS_SQL),
+    "top_companies_by_year": (lh.run_top_companies_by_year, lh.TOP_COMPANIES_BY_YEAR_SQL),
+    "layoffs_rolling_total": (lh.run_layoffs_rolling_total, lh.LAYOFFS_ROLLING_TOTAL_SQL),
+    "location_country_conflicts": (la.run_location_country_conflicts, la.LOCATION_COUNTRY_CONFLICTS_SQL),
+    "audit_clean_layoffs": (la.run_audit_clean_layoffs, la.AUDIT_CLEAN_LAYOFFS_SQL),
+    "crypto_label_check": (la.run_crypto_label_check, la.CRYPTO_LABEL_CHECK_SQL),
+    "complete_retail": (rc.complete_retail_job, rc.COMPLETE_RETAIL_SQL),
+    "customer_retention": (cu.run_customer_retention, cu.CUSTOMER_RETENTION_SQL),
+    "customer_first_last": (cu.run_customer_first_last, cu.CUSTOMER_FIRST_LAST_SQL),
+    "customer_scores": (cu.run_customer_scores, cu.CUSTOMER_SCORES_SQL),
     "prepare_retail": (rj.prepare_retail_job, rj.PREPARE_RETAIL_SQL),
     "clone_retail": (rj.clone_retail, rj.CLONE_RETAIL_SQL),
     "invalid_age_rows": (rj.run_invalid_age_rows, rj.INVALID_AGE_ROWS_SQL),
@@ -77,6 +93,8 @@ ORDERED = {"layoffs_by_year", "entry_layoffs_by_year", "retail_monthly_revenue",
            "layoffs_industry_share", "companies_by_country", "companies_by_industry",
            "industry_funding_rank", "repeat_customers", "company_trim_preview",
            "customer_spend_rank", "gender_share", "category_gender_mix", "category_gender_share",
+           "company_name_families", "layoff_rounds", "top_companies_by_year", "layoffs_rolling_total",
+           "location_country_conflicts", "crypto_label_check", "customer_retention",
            "category_gender_spend", "quantity_gender_share", "quantity_age_share", "age_gender_spend"}
 
 
