@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.rows import store
-from tablewash.llm.scans import in_pieces, running
+from tablewash.operators.running import in_pieces, running
 
 JOB = "mixing"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -156,7 +156,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
                         F.xxhash64(F.col(id_col), text, F.lit(seed)).alias("hash"))
     order = ["hash", "size"]
-    pieces = in_pieces(sized, ["source", *order], JOB)
+    pieces = in_pieces(store(sized, JOB), ["source", *order], JOB)  # stored, as sorting reads its input twice
     targets = source_targets(pieces, weights, most)
     quota = F.round("target").cast("long")
     targets = store(targets.select("*", quota.alias("quota"), F.ceil(quota / block_words).alias("blocks")), JOB)
