@@ -2,14 +2,15 @@
 
 Case and accents are already ignored by the collated reports; this review
 goes further and groups names that differ only in punctuation, spacing or a
-legal-form suffix (``Acme Inc.``, ``ACME, inc``, ``Ac me``).  Each stored
-spelling is reduced to a match key; names sharing a key but forming more
-than one group, ignoring case, accents and outer spaces, are reported.
+legal-form suffix (``Acme Inc.``, ``ACME, inc``, ``Ac me``), or in one
+letter (``Acmeo Foods``, ``Acmeo Fods``).  Each stored spelling is reduced to
+a match key; names sharing a key but forming more than one group, ignoring
+case, accents and outer spaces, are reported.
 
 The work runs on distinct spellings (a hash aggregate over the rows first),
-so the comparison never sees more rows than there are spellings, and groups
-are formed by key equality in one windowed pass: no pairs of names are
-generated and no join is needed.
+so the comparison never sees more rows than there are spellings.  A
+misspelled key is found among the keys with one letter left out, so no pairs
+of names are generated.
 """
 
 from __future__ import annotations
@@ -36,9 +37,39 @@ def match_key(c: str | Column) -> Column:
     return F.regexp_replace(core, r"\s+", "")
 
 
+#: Keys shorter than this are not corrected: one letter is too much of them.
+CORRECTED_LENGTH = 6
+
+
+def corrected_keys(keys: DataFrame) -> DataFrame:
+    """``_key`` and ``_better`` for keys that one letter tells from a more frequent key.
+
+    ``keys`` has ``_key`` and ``row_count``.  Two keys are that near when they are equal after
+    leaving out at most one letter of each, and one letter is missing, added, different or moved.
+    Digits must be the same.  All keys that give one such rest are compared by one aggregate, never in pairs.
+    A key whose better key has a better one itself gets that.
+    """
+    rests = F.transform(F.sequence(F.lit(1), F.length("_key")), lambda n: F.concat(F.substr("_key", F.lit(1), n - 1), F.substr("_key", n + 1)))
+    digits = F.regexp_replace("_key", r"\P{N}+", "")
+    rest = F.explode(F.array_distinct(F.transform(F.array_append(rests, F.col("_key")), lambda r: F.xxhash64(r, digits)))).alias("rest")
+    near = store(keys.filter(F.length("_key") >= CORRECTED_LENGTH).select("_key", "row_count", rest), "near_duplicate_companies")
+    best = near.groupBy("rest").agg(F.max(F.struct("row_count", "_key")).alias("best"), F.count("*").alias("keys")).filter("keys > 1")
+    letters = lambda c: F.array_sort(F.split(c, ""))
+    one_letter = (F.levenshtein("_key", "best._key") <= 1) | (letters(F.col("_key")) == letters(F.col("best._key")))
+    found = near.join(best.select("rest", "best"), "rest").filter(one_letter).groupBy("_key").agg(F.max("best").alias("best"))
+    found = store(found.select("_key", F.col("best._key").alias("_better")).filter("_key <> _better"), "near_duplicate_companies")
+    while True:  # better keys are ever more frequent, so this ends; each turn doubles the steps taken
+        further = found.join(found.toDF("_better", "_then"), "_better")
+        if further.isEmpty():
+            return found
+        found = found.join(further.select("_key", "_then"), "_key", "left")
+        found = store(found.select("_key", F.coalesce("_then", "_better").alias("_better")), "near_duplicate_companies")
+
+
 def near_duplicate_companies(raw: DataFrame) -> DataFrame:
     """``match_key, company_label, spelling, row_count, groups`` for probable duplicates.
 
+    A misspelled name has the match key of the more frequent name that it is near to.
     ``company_label`` is the binary-smallest spelling sharing the key,
     ``groups`` the number of names under it that differ by more than case, accents and outer spaces.
     """
@@ -47,6 +78,9 @@ def near_duplicate_companies(raw: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("row_count"))
                  .withColumn("_key", match_key("spelling"))
                  .filter(F.length("_key") > 0))
+    spellings = store(spellings, "near_duplicate_companies")
+    better = corrected_keys(spellings.groupBy("_key").agg(F.sum("row_count").alias("row_count")))
+    spellings = spellings.join(better, "_key", "left").withColumn("_key", F.coalesce("_better", "_key")).drop("_better")
     by_key = Window.partitionBy(fold("_key", FOLDED))
     # dense rank of the trimmed, folded spelling counts the names per key; padding makes no new name
     ranked = spellings.withColumn(

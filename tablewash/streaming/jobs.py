@@ -11,11 +11,10 @@ in a checkpoint, and resumes after a stop without losing or repeating input:
   replayed batch rewrites the same folder; the current result is the latest
   value per key.  Grouping that ignores case and accents, and shares of the
   total, are applied when the result is read, over the small per-key table.
-* ``stream_clean_layoffs`` appends arriving rows to a staged copy of the feed
-  and rebuilds the cleaned table from it after every batch.  Deduplication
-  and imputation depend on the whole feed (a late row can displace a kept
-  duplicate or donate an industry), so the rebuild is the exact way to keep
-  the table current; each rebuild is written as a new version.
+* ``stream_clean_layoffs`` appends arriving rows to a staged copy of the feed,
+  split into parts by company, and cleans again the parts that a batch
+  touches.  A late row can displace a kept duplicate or donate an industry,
+  but only to rows of its own company, so the other parts stay as they are.
 
 No watermark is used: late rows, however old, must still count, so state is
 kept for every key seen.
@@ -28,11 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewash.functions.dates import US_DATE
-from tablewash.functions.text import FOLDED
+from tablewash.functions.text import FOLDED, fold, trim_spaces
 from tablewash.operators import analytics, clean
 from tablewash.plans import layoffs, retail
 from tablewash.sources.schemas import LAYOFFS_SCHEMA, RETAIL_SCHEMA
-from tablewash.sources.tables import run_folder
+from tablewash.sources.tables import materialize, run_folder
 
 
 #: Columns of the cleaned layoffs table.
@@ -205,16 +204,26 @@ def run_stream_repeat_customers(spark: SparkSession, source_dir: str) -> DataFra
 # -- the cleaning job, kept current ---------------------------------------------------
 
 def clean_layoffs_stream(spark: SparkSession, pattern: str, folder: str, overrides: DataFrame,
-                         fixes: DataFrame, max_files: int | None = None):
-    """Stage arriving rows, then rebuild the cleaned table as version ``batch_id``."""
-    staged_path, cleaned_path = f"{folder}/staged", f"{folder}/cleaned"
-    _start_output(spark, cleaned_path, CLEAN_SCHEMA)
+                         fixes: DataFrame, max_files: int | None = None, parts: int = 64):
+    """Stage arriving rows by part, then clean the touched parts again as version ``batch_id``.
+
+    ``parts`` must stay the same over restarts from one checkpoint.
+    """
+    staged_path, cleaned_path, touched_path = f"{folder}/staged", f"{folder}/cleaned", f"{folder}/touched"
+    _start_output(spark, cleaned_path, f"{CLEAN_SCHEMA}, part int")
+    _start_output(spark, touched_path, "part int")
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_path}/batch_id={batch_id}")
-        staged = spark.read.parquet(staged_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        src = layoffs.LayoffSources(staged, overrides, fixes)
-        layoffs.clean_layoffs(src).write.mode("overwrite").parquet(f"{cleaned_path}/batch_id={batch_id}")
+        # rows whose companies are equal but for case, accents and outer spaces share a part
+        by_company = batch.repartition(parts, fold(trim_spaces("company")))
+        by_company.withColumn("part", F.spark_partition_id()).write.mode("overwrite").partitionBy("part").parquet(f"{staged_path}/batch_id={batch_id}")
+        staged = spark.read.schema(StructType([*LAYOFFS_SCHEMA.fields, *StructType.fromDDL("part int, batch_id int").fields])).parquet(staged_path)
+        touched = [r["part"] for r in staged.filter(F.col("batch_id") == batch_id).select("part").distinct().collect()]  # at most ``parts``
+        rows = staged.filter(F.col("part").isin(touched) & (F.col("batch_id") <= batch_id)).drop("batch_id")
+        src = layoffs.LayoffSources(rows, overrides, fixes)
+        cleaned = layoffs.finish_cleaning(materialize(layoffs.staged_layoffs(src)), src, also=["part"])
+        cleaned.write.mode("overwrite").parquet(f"{cleaned_path}/batch_id={batch_id}")
+        spark.createDataFrame([(part,) for part in touched], "part int").write.mode("overwrite").parquet(f"{touched_path}/batch_id={batch_id}")
 
     raw = read_files(spark, pattern, LAYOFFS_SCHEMA, max_files)
     return (raw.writeStream.foreachBatch(rebuild).option("checkpointLocation", f"{folder}/checkpoint")
@@ -222,10 +231,11 @@ def clean_layoffs_stream(spark: SparkSession, pattern: str, folder: str, overrid
 
 
 def read_clean_layoffs(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest rebuilt version of the cleaned table."""
-    versions = spark.read.schema(f"{CLEAN_SCHEMA}, batch_id int").parquet(f"{folder}/cleaned")
-    latest = versions.agg(F.max("batch_id")).scalar()
-    return versions.filter(F.col("batch_id") == latest).drop("batch_id")
+    """The cleaned table: of each part, the version of the last batch that touched it."""
+    versions = spark.read.schema(f"{CLEAN_SCHEMA}, part int, batch_id int").parquet(f"{folder}/cleaned")
+    touched = spark.read.schema("part int, batch_id int").parquet(f"{folder}/touched")
+    latest = touched.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(latest, ["part", "batch_id"]).drop("part", "batch_id")
 
 
 def run_stream_clean_layoffs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,16 @@ def test_near_duplicate_companies(spark):
     assert {r.company_label for r in out if r.match_key == "acme"} == {" Acme"}
 
 
+def test_misspelled_companies(spark):
+    """Invented names, the right one most frequent: a letter missing, added, wrong and swapped; other digits and short names are no misspelling."""
+    names = {"Brightwater": 9, "Brigtwater": 2, "Brightwaterr": 3, "BRIGHTWETER Inc": 1, "Brihgtwater": 1, "Brigtwatr": 1,
+             "Depot 12345": 5, "Depot 12346": 1, "Acme": 7, "Acne": 1, "Elsewhere": 4}
+    df = spark.createDataFrame([(n,) for n, times in names.items() for _ in range(times)], "company string")
+    found = name_matching.near_duplicate_companies(df).collect()
+    assert {r.match_key for r in found} == {"brightwater"} and len(found) == 6
+    assert {r.spelling: r.row_count for r in found} == {n: times for n, times in names.items() if n.lower().startswith("bri")}
+
+
 def test_prediction_without_labelled_rows(spark):
     from tablewash.sources.schemas import LAYOFFS_SCHEMA
 

@@ -91,6 +91,24 @@ def test_clean_layoffs_stream_matches_batch(spark, folder, sf001, odd_dir):
     assert as_bag(got.collect()) == as_bag(layoffs.clean_layoffs(src).collect())
 
 
+def test_cleaning_stream_rewrites_only_touched_parts(spark):
+    """Invented reports: a late duplicate and a late donor change their own company only."""
+    inbox, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    report = lambda company, industry, day: (company, "Oslo", industry, 5, None, day, "Seed", "Norway", 1)
+    src = layoffs.LayoffSources(None, spark.createDataFrame([], "company string, industry string"), spark.createDataFrame([], "bad_location string, good_location string"))
+    batches = [[report("Acme", None, "3/6/2022"), *[report(f"Company {k}", "Food", "1/1/2022") for k in range(30)]],
+               [report("ACMÉ", None, "3/5/2022"), report(" acme ", "Retail", None)]]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, LAYOFFS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.clean_layoffs_stream(spark, inbox, root, src.overrides, src.location_fixes).awaitTermination()
+    everything = layoffs.LayoffSources(spark.createDataFrame(sum(batches, []), LAYOFFS_SCHEMA), src.overrides, src.location_fixes)
+    got = jobs.read_clean_layoffs(spark, root).collect()
+    assert as_bag(got) == as_bag(layoffs.clean_layoffs(everything).collect())
+    assert {r.industry for r in got if r.company.lower().startswith("acm")} == {"Retail"}
+    assert spark.read.parquet(f"{root}/touched/batch_id=1").count() == 1
+    assert spark.read.parquet(f"{root}/cleaned/batch_id=1").count() < 10
+
+
 def test_stream_schemas_are_declared():
     assert LAYOFFS_SCHEMA.fieldNames()[5] == "date"
     assert RETAIL_SCHEMA["price_per_unit"].dataType.simpleString() == "decimal(12,2)"
