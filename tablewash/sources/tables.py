@@ -102,6 +102,17 @@ def _take_name(spark: SparkSession, filled: str, full: str) -> None:
         spark.sql(f"DROP TABLE {_quote(aside)}")
 
 
+def _register(spark: SparkSession, paths: Mapping[str, str], database: str) -> dict[str, DataFrame]:
+    """Make written Parquet folders tables of ``database``, in place of older ones of the same names."""
+    working_database(spark, database)
+    filled = {name: f"{database}.{name}_{uuid.uuid4().hex}" for name in paths}
+    for name, path in paths.items():
+        spark.catalog.createTable(filled[name], path=path, source="parquet", schema=spark.read.parquet(path).schema)
+    for name in paths:
+        _take_name(spark, filled[name], f"{database}.{name}")
+    return {name: spark.table(f"{database}.{name}") for name in paths}
+
+
 def publish(tables: Mapping[str, DataFrame], database: str, folder: str, written: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
     """Write each of ``tables`` into ``database`` under its name, replacing those of an earlier run.
 
@@ -109,18 +120,11 @@ def publish(tables: Mapping[str, DataFrame], database: str, folder: str, written
     so a failed write leaves the earlier set whole and no table is ever added to.  ``written`` maps
     further names to the Parquet folders that already hold them.  Returns the tables read back.
     """
-    spark = next(iter(tables.values())).sparkSession
-    working_database(spark, database)
     paths = dict(written or {})
     for name, df in tables.items():
         paths[name] = f"{folder}/{name}"
         df.write.parquet(paths[name])
-    filled = {name: f"{database}.{name}_{uuid.uuid4().hex}" for name in paths}
-    for name, path in paths.items():
-        spark.catalog.createTable(filled[name], path=path, source="parquet", schema=spark.read.parquet(path).schema)
-    for name in paths:
-        _take_name(spark, filled[name], f"{database}.{name}")
-    return {name: spark.table(f"{database}.{name}") for name in paths}
+    return _register(next(iter(tables.values())).sparkSession, paths, database)
 
 
 def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
@@ -131,10 +135,8 @@ def snapshot(df: DataFrame, database: str, table: str, location: str) -> DataFra
     catalog, never appended to.  All rows are written before that, so a failed
     write leaves the older table in place.  Returns the table read back.
     """
-    folder, name = location.rsplit("/", 1)
-    if name != table:
-        raise ValueError(f"the last part of {location!r} must be the table's name")
-    return publish({table: df}, database, folder)[table]
+    df.write.parquet(location)
+    return _register(df.sparkSession, {table: location}, database)[table]
 
 
 def clone_table(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
