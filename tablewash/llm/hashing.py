@@ -12,17 +12,35 @@ WORD_CODES[ord("a") : ord("z") + 1] = WORD_CODES[ord("A") : ord("Z") + 1]
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _PLACES = _random.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-_tables: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_PRIME = 2**31 - 1
+_PRIME_BASE = 1_327_217_885
+_tables: list[np.ndarray] = [np.ones(1, np.uint64)] * 4
+
+
+def _shorter(x: np.ndarray) -> np.ndarray:
+    """Numbers of at most 32 bits with the remainders of ``x``, below 2**62, by the prime; its bits are all ones."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+
+
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime."""
+    x = _shorter(_shorter(x))
+    return np.where(x >= _PRIME, x - np.uint64(_PRIME), x)
 
 
 def _powers(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
+    """Powers of a base and of its inverse modulo 2**64, then modulo the prime, at least ``n`` of each."""
     if len(_tables[0]) < n:
         size = 1 << (n - 1).bit_length()
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
             _tables[k] = np.multiply.accumulate(factors)
+        for k, base in enumerate((_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)), 2):
+            powers = np.ones(1, np.uint64)
+            while len(powers) < size:
+                powers = np.concatenate((powers, _modulo(powers * np.uint64(pow(base, len(powers), _PRIME)))))
+            _tables[k] = powers
     return _tables
 
 
@@ -34,16 +52,22 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class RangeHash:
-    """Hashes of any byte ranges of one text from a single pass of running sums."""
+    """Hashes of any byte ranges of one text from running sums.
+
+    Sums modulo a power of two are fast and have many digits, but some regular texts, such as
+    Thue-Morse sequences, get equal ones.  Sums modulo a prime tell those apart.
+    """
 
     def __init__(self, text: np.ndarray, codes: np.ndarray = BYTE_CODES):
         n = len(text)
-        power, self._inverse = _powers(n + 1)
-        self._sums = np.zeros(n + 1, np.uint64)
+        power, self._inverse, prime_power, self._prime_inverse = _powers(n + 1)
+        self._sums, self._prime_sums = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint64)
         np.cumsum(codes[text] * power[:n], out=self._sums[1:])
+        np.cumsum(_shorter((codes >> np.uint64(33))[text] * prime_power[:n]), out=self._prime_sums[1:])
 
     def ranges(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[stop] - self._sums[start]) * self._inverse[start])
+        second = _modulo(_modulo(self._prime_sums[stop] - self._prime_sums[start]) * self._prime_inverse[start])
+        return mixed((self._sums[stop] - self._sums[start]) * self._inverse[start] ^ mixed(second))
 
     def every(self, width: int) -> np.ndarray:
         """The unmixed hash of each range of ``width`` bytes, in order."""

@@ -3,8 +3,9 @@
 Only the number of items of each length decides the packing, so the plan is made from that
 histogram, which has at most ``capacity`` rows however many items there are.  From the longest
 length down, each gap is filled exactly where it can be: by one other item, by two whose lengths
-add up to it, or by three.  What is left goes where it leaves the least space.  The plan lists runs
-of equal sequences; items are numbered within their length and find their places by those numbers.
+add up to it, or by three.  What is left goes where it leaves the least space.  Where best fit alone
+needs fewer sequences, its plan is taken.  The plan lists runs of equal sequences; items are numbered
+within their length and find their places by those numbers.
 """
 
 from __future__ import annotations
@@ -48,14 +49,12 @@ def _complements(counts: np.ndarray, gap: int) -> Iterator[tuple[int, ...]]:
                 break
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
-    """How many sequences to fill with which lengths."""
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, n in histogram.items():
-        counts[length] = n
+def _exact(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Sequences without a gap, from the longest length down; their items are taken off ``counts``."""
     plan: list[tuple[int, tuple[int, ...]]] = []
     if counts[capacity]:
         plan.append((int(counts[capacity]), (capacity,)))
+        counts[capacity] = 0
     for length in range(capacity - 1, 0, -1):
         if counts[length] == 0:
             continue
@@ -67,6 +66,11 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
                 counts[lengths] -= n * uses
             if counts[length] == 0:
                 break
+    return plan
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Sequences for all items in ``counts``, from the longest length down, each in the smallest gap that takes it."""
     gaps: list[int] = []  # gaps that some sequences have, ascending
     open_: dict[int, list[tuple[int, tuple[int, ...]]]] = {}
 
@@ -75,7 +79,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
             bisect.insort(gaps, gap)
         open_.setdefault(gap, []).append((n, lengths))
 
-    for length in np.flatnonzero(counts[:capacity])[::-1].tolist():
+    for length in np.flatnonzero(counts)[::-1].tolist():
         left = int(counts[length])
         while left:
             at = bisect.bisect_left(gaps, length)
@@ -95,7 +99,22 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
                 lengths = (length,) * min(each, left)
                 leave(capacity - length * len(lengths), n, lengths)
                 left -= n * len(lengths)
-    return plan + [x for gap in gaps for x in open_[gap]]
+    return [x for gap in gaps for x in open_[gap]]
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    """How many sequences to fill with which lengths.
+
+    Exact complements can use up the short items that later gaps need, as with evenly spread
+    lengths.  So best fit alone is tried too, and the plan with fewer sequences counts.
+    """
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, n in histogram.items():
+        counts[length] = n
+    plain = _best_fit(counts, capacity)
+    plan = _exact(counts, capacity)
+    plan += _best_fit(counts, capacity)
+    return min(plan, plain, key=lambda found: sum(n for n, _ in found))
 
 
 def _places(plan: list[tuple[int, tuple[int, ...]]]) -> pd.DataFrame:

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,3 +76,10 @@ def test_sequences_have_no_gaps_or_overlaps(spark):
         assert end <= 100
     assert len(sequences) <= best_fit_decreasing([r[0] for r in rows], 100)
     assert pack(items.limit(0), 100).count() == 0
+
+
+def test_evenly_spread_lengths_need_no_more_than_best_fit():
+    lengths = np.random.default_rng(1).integers(1, 4097, 1500)
+    plan = plan_sequences(dict(Counter(lengths.tolist())), 4096)
+    assert sorted(x for n, sequence in plan for x in sequence * n) == sorted(lengths.tolist())
+    assert sum(n for n, _ in plan) <= 1.02 * lengths.sum() / 4096 + 1
