@@ -9,8 +9,8 @@ given a longer one, and pairs need as many common prefix shingles as the shorter
 Documents with equal sets are joined once, as a class.  Every shared shingle first links its
 most central class with the others; groups of near copies collapse there, without listing all their
 pairs.  Only classes still apart are then compared in full, within the lists of their shingles.  Each
-pair must first pass an exact bound from small parity bitmaps, and have enough common prefix
-shingles, before the sets themselves are compared.
+pair must first pass an exact bound from small parity bitmaps, and then have enough common shingles
+in the longer prefixes.  Only the sets of pairs that pass both are fetched and compared.
 """
 
 from __future__ import annotations
@@ -58,7 +58,6 @@ class Prefixes:
         matches = min(2 + int(np.log2(1 + cost / FREQUENT_PLACES)), _needed(size, self.percent), 12)
         return ordered[: length + max(matches, 1) - 1], max(matches, 1)
 
-
     def listed(self, tokens: np.ndarray) -> np.ndarray:
         """The part of the prefix in which similar sets share at least one shingle."""
         prefix, matches = self.of(tokens)
@@ -117,43 +116,51 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 
 def _postings(prefixes):
-    """A row for each prefix shingle; sets that repeat within a task are listed once."""
+    """A row for each prefix shingle; sets that repeat within a task are listed once.
+
+    ``matches`` is how many shared shingles the prefix answers for, and 0 in its extension.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in in_slices(batches, 1024):
             values, offsets = flat(batch.column("bytes"))
-            lists, handles = [], []
+            lists, handles, matches = [], [], []
             for a, b in zip(offsets[:-1], offsets[1:], strict=True):
                 tokens = shingles(values[a:b])
                 handle = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()[:8]
                 if len(tokens) and handle not in seen:
                     seen.add(handle)
-                    lists.append(prefixes.value.listed(tokens))
+                    prefix, needed = prefixes.value.of(tokens)
+                    lists.append(prefix)
                     handles.append(int.from_bytes(handle, "big", signed=True))
+                    matches.append(np.where(np.arange(len(prefix), 0, -1) >= needed, needed, 0))
             if lists:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(lists).view(np.int64)), pa.array(np.repeat(np.array(handles, np.int64), [len(x) for x in lists]))],
-                    ["token", "handle"])
+                columns = [np.concatenate(lists).view(np.int64), np.repeat(np.array(handles, np.int64), [len(x) for x in lists]),
+                           np.concatenate(matches).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "handle", "matches"])
 
     return run
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a partition that holds all postings of its shingles, those with several sets, and how many."""
-    held = [(numbers(b.column("token")), numbers(b.column("handle"))) for b in batches]
+    """Of a partition that holds all postings of its shingles, those with several sets.
+
+    ``places`` is how many of those sets have the shingle before the extension of their prefix.
+    """
+    held = [[numbers(b.column(c)) for c in ("token", "handle", "matches")] for b in batches]
     if not held:
         return
-    token, handle = (np.concatenate(x) for x in zip(*held, strict=True))
+    token, handle, matches = (np.concatenate(x) for x in zip(*held, strict=True))
     order = np.lexsort((handle, token))
-    token, handle = token[order], handle[order]
+    token, handle, matches = token[order], handle[order], matches[order]
     new = np.concatenate(([True], (token[1:] != token[:-1]) | (handle[1:] != handle[:-1])))[: len(token)]
-    token, handle = token[new], handle[new]
-    _, place, places = np.unique(token, return_inverse=True, return_counts=True)
-    places = places[place]
-    several = places > 1
-    columns = [pa.array(x[several]) for x in (token, handle, places)]
-    yield from pa.Table.from_arrays(columns, ["token", "handle", "places"]).to_batches(1 << 16)
+    token, handle, matches = token[new], handle[new], matches[new]
+    _, place, sets = np.unique(token, return_inverse=True, return_counts=True)
+    places = np.bincount(place, matches > 0).astype(np.int64)[place]
+    several = sets[place] > 1
+    columns = [pa.array(x[several]) for x in (token, handle, matches, places)]
+    yield from pa.Table.from_arrays(columns, ["token", "handle", "matches", "places"]).to_batches(1 << 16)
 
 
 def _close(percent: int):
@@ -213,18 +220,15 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(tokens, pa.binary())], ["class", "tokens"])
 
 
-def _linked(prefixes, percent: int):
-    """Pairs with enough common prefix shingles, then with enough common shingles."""
+def _linked(percent: int):
+    """Pairs with enough common shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1024):
             keep = []
             for x, y in zip(batch.column("tokens_a").to_pylist(), batch.column("tokens_b").to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                (first, m), (second, n) = prefixes.value.of(x), prefixes.value.of(y)
-                shared = 0
-                if len(np.intersect1d(first, second, assume_unique=True)) >= min(m, n):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
+                shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -255,8 +259,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = store(described.where("class is not null").groupBy("class")
                     .agg(F.min(F.struct(*KEY)).alias("owner"), F.min("size").alias("size"), F.min("bitmap").alias("bitmap"), F.min("sketch").alias("sketch"))
                     .withColumn("handle", F.conv(F.hex(F.substring("class", 1, 8)), 16, -10).cast("long")), job)
-    shared = source.select("bytes").mapInArrow(_postings(prefixes), "token long, handle long").repartition("token").mapInArrow(_shared, "token long, handle long, places long")
-    lists = store(shared.join(classes.select("handle", "class", "size"), "handle").drop("handle"), job)
+    postings = source.select("bytes").mapInArrow(_postings(prefixes), "token long, handle long, matches int")
+    shared = postings.repartition("token").mapInArrow(_shared, "token long, handle long, matches int, places long")
+    shared = store(shared.join(classes.select("handle", "class", "size"), "handle").drop("handle"), job)
+    lists = shared.where("matches > 0 AND places > 1").drop("matches")
+
+    def enough_matches(pairs: DataFrame) -> DataFrame:
+        """The pairs with as many common shingles in their longer prefixes as the shorter extension allows."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        prefix = store(shared.join(ends, "class").groupBy("class").agg(F.collect_list("token").alias("prefix"), F.max("matches").alias("matches")), job)
+        for end in ("a", "b"):
+            pairs = pairs.join(prefix.toDF(end, f"prefix_{end}", f"matches_{end}"), end)
+        return pairs.where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b")).select("a", "b")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough."""
@@ -264,13 +278,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for end in ("a", "b"):
             pairs = pairs.join(facts.toDF(end, f"size_{end}", f"bitmap_{end}"), end)
         pairs = store(pairs.mapInArrow(_close(percent), "a binary, b binary"), job)
+        pairs = store(enough_matches(pairs), job)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         owners = classes.join(ends, "class").select("class", "owner.*")
         texts = source.drop("id").join(owners.hint("shuffle_hash"), KEY)
         sets = store(texts.select("class", "bytes").mapInArrow(_token_sets, "class binary, tokens binary").dropDuplicates(["class"]), job)
         for end in ("a", "b"):
             pairs = pairs.join(sets.toDF(end, f"tokens_{end}"), end)
-        return store(pairs.mapInArrow(_linked(prefixes, percent), "a binary, b binary"), job)
+        return store(pairs.mapInArrow(_linked(percent), "a binary, b binary"), job)
 
     sizes_fit = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
     # the class that meets most others is likely in the middle of its near copies

@@ -1,7 +1,9 @@
 import random
 import re
 
-from tablewash.llm.ngram_join import similar_groups
+import numpy as np
+
+from tablewash.llm.ngram_join import Prefixes, similar_groups
 
 
 def brute_force(texts):
@@ -55,3 +57,18 @@ def test_repeated_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((r.id or 0, r.component) for r in similar_groups(docs).collect()) == [(0, 7), (7, 7), (7, 7), (7, 7)]
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_longer_prefixes_of_similar_sets_share_enough():
+    rng = np.random.default_rng(11)
+    frequent = np.sort(rng.choice(4000, 3500, replace=False)).astype(np.uint64)  # so that most prefixes hold some
+    prefixes = Prefixes(frequent, rng.integers(64, 100_000, 3500), 80)
+    longer = 0
+    for _ in range(500):
+        both = rng.choice(4000, rng.integers(2, 400), replace=False).astype(np.uint64)
+        a, b = (np.sort(both[rng.random(len(both)) > 0.1]) for _ in "ab")
+        if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) > 0:
+            (first, m), (second, n) = prefixes.of(a), prefixes.of(b)
+            assert len(np.intersect1d(first, second)) >= min(m, n)
+            longer += m != n
+    assert longer
