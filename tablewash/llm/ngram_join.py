@@ -8,7 +8,8 @@ given a longer one, and pairs need as many common prefix shingles as the shorter
 
 Documents with equal sets are joined once, as a class.  Every shared shingle first links its
 most central class with the others; groups of near copies collapse there, without listing all their
-pairs.  Only classes still apart are then compared in full, within the lists of their shingles.  Each
+pairs.  Groups still apart are then linked with the nearest other one in the lists of their shingles,
+until that finds no more links.  Only what is apart after that is compared in full.  Each
 pair must first pass an exact bound from small parity bitmaps, and then have enough common shingles
 in the longer prefixes.  Only the sets of pairs that pass both are fetched and compared.
 """
@@ -176,10 +177,11 @@ def _close(percent: int):
     return run
 
 
-def _apart_but_close(percent: int):
+def _apart_but_close(percent: int, nearest: bool):
     """Pairs of one list whose sets can reach the similarity and are in different groups so far.
 
-    Each step compares all rows of the partition with those a fixed distance further on.
+    Each step compares all rows of the partition with those a fixed distance further on.  With
+    ``nearest``, each group gets only its most similar pair, by the sketches.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,6 +194,7 @@ def _apart_but_close(percent: int):
         whole = part == numbers(rows.column("other"))[order]
         names, name = np.unique(np.array(rows.column("class").to_pylist(), object)[order], return_inverse=True)
         component = np.unique(np.array(rows.column("component").to_pylist(), object)[order], return_inverse=True)[1]
+        least, closest = np.full(len(group), np.inf), np.zeros((len(group), 2), np.int64)
         sketch = flat(rows.column("sketch"))[0].reshape(-1, SKETCH_BYTES).view(np.uint64)[order]
         found, here, step = [], np.arange(len(group)), 0
         while len(here):
@@ -205,7 +208,16 @@ def _apart_but_close(percent: int):
             differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
             total = size[a] + size[b]
             close = 100 * (total - differ) >= percent * (total + differ)
-            found.append(np.sort(np.stack([name[a[close]], name[b[close]]], 1), 1))
+            pairs, unlike = np.sort(np.stack([name[a[close]], name[b[close]]], 1), 1), (differ / total)[close]
+            if not nearest:
+                found.append(pairs)
+                continue
+            for own in (component[a[close]], component[b[close]]):
+                np.minimum.at(least, own, unlike)
+                first = unlike == least[own]
+                closest[own[first]] = pairs[first]
+        if nearest:
+            found = [closest[least < np.inf]]
         pairs = np.unique(np.concatenate(found), axis=0)
         columns = [pa.array(names[pairs[:, k]], pa.binary()) for k in (0, 1)]
         yield from pa.Table.from_arrays(columns, ["a", "b"]).to_batches(1 << 16)
@@ -296,18 +308,25 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .where("a <> b").where(sizes_fit).select("a", "b").distinct())
     links = verified(nearest)
 
-    groups = components(links, job)
-    placed = (lists.join(groups.withColumnRenamed("node", "class"), "class", "left")
-              .withColumn("component", F.coalesce("component", "class")))
-    apart = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("token")
-    placed = store(placed.join(apart, "token"), job)
-    # long lists are cut into parts, and each pair of parts is compared in a task of its own
-    parts = placed.groupBy("token").agg(F.ceil(F.count("*") / LIST_PART).cast("int").alias("parts"))
-    dealt = (placed.join(parts, "token").join(classes.select("class", "sketch"), "class")
-             .withColumn("part", F.pmod(F.hash("class"), "parts")).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
-    dealt = dealt.select(F.xxhash64("token", F.least("part", "other"), F.greatest("part", "other")).alias("list"),
-                         "part", "other", "class", "size", "component", "sketch")
-    rest = dealt.repartition("list").mapInArrow(_apart_but_close(percent), "a binary, b binary").distinct()
+    def lists_apart(groups: DataFrame) -> DataFrame:
+        """The lists that hold several groups, in parts; each pair of parts is compared in a task of its own."""
+        placed = (lists.join(groups.withColumnRenamed("node", "class"), "class", "left")
+                  .withColumn("component", F.coalesce("component", "class")))
+        apart = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("token")
+        placed = store(placed.join(apart, "token"), job)
+        parts = placed.groupBy("token").agg(F.ceil(F.count("*") / LIST_PART).cast("int").alias("parts"))
+        dealt = (placed.join(parts, "token").join(classes.select("class", "sketch"), "class")
+                 .withColumn("part", F.pmod(F.hash("class"), "parts")).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
+        return dealt.select(F.xxhash64("token", F.least("part", "other"), F.greatest("part", "other")).alias("list"),
+                            "part", "other", "class", "size", "component", "sketch").repartition("list")
+
+    while True:
+        apart = lists_apart(components(links, job))
+        found = verified(apart.mapInArrow(_apart_but_close(percent, True), "a binary, b binary").distinct())
+        if found.isEmpty():
+            break
+        links = links.union(found)
+    rest = apart.mapInArrow(_apart_but_close(percent, False), "a binary, b binary").distinct()
     groups = components(links.union(verified(rest)), job).withColumnRenamed("node", "class")
 
     members = described.select(*KEY, "id", "size", "class").join(groups, "class", "left")
