@@ -23,6 +23,10 @@ from tablewash.sources.tables import materialize
 #: instead of a join (a collated join cannot be broadcast).
 INLINE_LOOKUP_LIMIT = 100
 
+#: Copies of a row that stay together while rows are numbered.  A row with more is cut into parts,
+#: so that pieces with a similar number of parts also hold a similar number of copies.
+COPIES_TOGETHER = 16
+
 
 def _string_columns(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
@@ -39,6 +43,17 @@ def binary_order(df: DataFrame, order_by: Sequence[str] | None = None) -> list[C
     return [F.col(c).asc_nulls_last() for c in (order_by or df.columns)]
 
 
+def _cut_copies(copies: DataFrame) -> DataFrame:
+    """Rows with at most ``COPIES_TOGETHER`` in ``_copies``; ``_start`` tells the parts of a row apart."""
+    def starts(first: Column, end: Column, step: int) -> Column:
+        return F.explode(F.sequence(first, end - 1, F.lit(step).cast("long")))
+
+    long_part = COPIES_TOGETHER * 65_536  # so that no array gets long
+    total = copies.withColumnRenamed("_copies", "_total").withColumn("_long", starts(F.lit(0).cast("long"), F.col("_total"), long_part))
+    parts = total.withColumn("_start", starts(F.col("_long"), F.least(F.col("_long") + long_part, F.col("_total")), COPIES_TOGETHER))
+    return parts.withColumn("_copies", F.least(F.col("_total") - F.col("_start"), F.lit(COPIES_TOGETHER))).drop("_total", "_long")
+
+
 def _number_in_pieces(keyed: DataFrame, groups: list[str], order: list[Column]) -> DataFrame:
     """Number rows of large groups without putting any group in one task.
 
@@ -117,14 +132,17 @@ def number_duplicates(
     cols = df.columns
     order = binary_order(df, order_by)
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    if split_groups:
+        copies = _cut_copies(copies)
     groups = [f"_g{i}" for i in range(len(keys))]
     keyed = copies.select("*", *[f.alias(g) for f, g in zip(folded_keys(copies, keys, collation), groups)])
     if split_groups:
-        numbered = _number_in_pieces(keyed, groups, order)
-    else:
-        w = Window.partitionBy(*groups).orderBy(*order)
-        before = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = keyed.withColumn("_first", (F.coalesce(before, F.lit(0)) + 1).cast("int"))
+        numbered = _number_in_pieces(keyed, groups, [*order, F.col("_start")])
+        last = (F.col("_first") + F.col("_copies") - 1).cast("int")
+        return numbered.select(F.explode(F.sequence("_first", last)).alias(id_col), *[F.col(c) for c in cols])
+    w = Window.partitionBy(*groups).orderBy(*order)
+    before = F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = keyed.withColumn("_first", (F.coalesce(before, F.lit(0)) + 1).cast("int"))
     numbered = repeat_rows(numbered.select(*cols, "_first", "_copies"), F.col("_copies"), "_copy")
     return numbered.select((F.col("_first") + F.col("_copy")).cast("int").alias(id_col), *[F.col(c) for c in cols])
 

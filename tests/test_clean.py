@@ -157,6 +157,15 @@ def test_numbering_splits_a_hot_group_across_tasks(spark):
     assert nulls == [(1, "a"), (2, "b")]
 
 
+def test_numbering_spreads_the_copies_of_one_row(spark):
+    df = spark.range(1000).selectExpr("'hot' AS company", "1 AS n").union(spark.createDataFrame([("cold", 2)], "company string, n int"))
+    found = clean.number_duplicates(df, ["company"]).collect()
+    assert sorted(r.ID for r in found if r.company == "hot") == list(range(1, 1001))
+    assert [r.ID for r in found if r.company == "cold"] == [1]
+    parts = clean._cut_copies(df.groupBy("company", "n").agg(F.count("*").alias("_copies"))).where("company = 'hot'").collect()
+    assert len(parts) == 63 and sum(r["_copies"] for r in parts) == 1000
+
+
 def test_location_fixes_fold_in_the_cleaning_job_only(spark):
     from tablewash.plans import layoffs
     from tablewash.sources.schemas import LAYOFFS_SCHEMA
