@@ -269,7 +269,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = store(source.mapInArrow(_describe, "key_hi long, key_lo long, id " + source.schema["id"].dataType.simpleString()
                                         + ", size long, class binary, bitmap binary, sketch binary"), job)
     classes = store(described.where("class is not null").groupBy("class")
-                    .agg(F.min(F.struct(*KEY)).alias("owner"), F.min("size").alias("size"), F.min("bitmap").alias("bitmap"), F.min("sketch").alias("sketch"))
+                    .agg(F.min(F.struct(*KEY)).alias("owner"), F.min("size").alias("size"), F.min("bitmap").alias("bitmap"), F.min("sketch").alias("sketch"),
+                         F.min("id").alias("smallest"))
                     .withColumn("handle", F.conv(F.hex(F.substring("class", 1, 8)), 16, -10).cast("long")), job)
     postings = source.select("bytes").mapInArrow(_postings(prefixes), "token long, handle long, matches int")
     shared = postings.repartition("token").mapInArrow(_shared, "token long, handle long, matches int, places long")
@@ -329,7 +330,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rest = apart.mapInArrow(_apart_but_close(percent, False), "a binary, b binary").distinct()
     groups = components(links.union(verified(rest)), job).withColumnRenamed("node", "class")
 
-    members = described.select(*KEY, "id", "size", "class").join(groups, "class", "left")
-    members = members.withColumn("component", F.coalesce("component", "class"))
-    smallest = members.where("class is not null").groupBy("component").agg(F.min("id").alias("smallest"))
-    return members.join(smallest, "component", "left").select(*KEY, "id", "size", F.coalesce("smallest", "id").alias("component"), F.col("component").alias("group"))
+    # groups are settled between classes, so that each document is joined only once
+    grouped = classes.select("class", "smallest").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    smallest = grouped.groupBy("component").agg(F.min("smallest").alias("smallest"))
+    grouped = grouped.select("class", "component").join(smallest, "component").select("class", F.col("component").alias("group"), "smallest")
+    return (described.select(*KEY, "id", "size", "class").join(grouped, "class", "left")
+            .select(*KEY, "id", "size", F.coalesce("smallest", "id").alias("component"), "group"))
