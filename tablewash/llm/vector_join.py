@@ -4,6 +4,7 @@ Unit vectors with a cosine of at least ``t`` lie within ``sqrt(2 - 2t)`` of each
 are sorted by their grid cells of that width on the leading principal axes and cut into blocks.
 Blocks form a tree of sequence intervals, each with its bounding box.  The join descends from pairs
 of large intervals to pairs of blocks and leaves out those whose boxes are further apart than that.
+The pairs left are compared in square tiles, so that a block is sent once a tile and not once a pair.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tablewash.llm.rows import components, in_slices, store
 AXES = 6
 BLOCK_ROWS = 1024
 FAN_OUT = 8
+TILE_BLOCKS = 8  # a task holds up to twice as many blocks
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -117,30 +119,37 @@ def _near_blocks(boxes: DataFrame, reach: float, job: str) -> DataFrame:
 
 
 def _links(least: float):
-    """Links between two blocks: for each linked vector their number and its group's first vector."""
+    """Links within one tile: for each linked vector their number and its group's first vector.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1):
-            pair = batch.to_pylist()[0]
-            nodes, copies = ([np.frombuffer(pair[f"{c}_{end}"], np.int64) for end in "ab"] for c in ("nodes", "copies"))
-            left, right = (np.frombuffer(pair[f"vectors_{end}"], np.float64).reshape(len(n), -1) for end, n in zip("ab", nodes, strict=True))
-            linked = left @ right.T >= least
-            if not linked.any():
-                continue
-            everything = np.concatenate(nodes)
-            first, second = nodes
-            while True:  # the smallest vector reached spreads along the links until nothing changes
-                wider = np.minimum(first, np.where(linked, second, everything.max()).min(1))
-                back = np.minimum(second, np.where(linked, wider[:, None], everything.max()).min(0))
-                if (wider == first).all() and (back == second).all():
-                    break
-                first, second = wider, back
-            counts = np.concatenate((linked @ copies[1], linked.T @ copies[0]))
-            if pair["a"] == pair["b"]:
-                counts[len(nodes[0]) :] = 0
-            some = counts > 0
-            columns = everything[some], np.concatenate((first, second))[some], counts[some]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "n_links"])
+    A tile holds its blocks, each once, and the ``pairs`` of them to compare.
+    """
+
+    def compare(left: dict, right: dict, same: bool) -> list[np.ndarray] | None:
+        linked = left["vectors"] @ right["vectors"].T >= least
+        if not linked.any():
+            return None
+        everything = np.concatenate((left["nodes"], right["nodes"]))
+        first, second = left["nodes"], right["nodes"]
+        while True:  # the smallest vector reached spreads along the links until nothing changes
+            wider = np.minimum(first, np.where(linked, second, everything.max()).min(1))
+            back = np.minimum(second, np.where(linked, wider[:, None], everything.max()).min(0))
+            if (wider == first).all() and (back == second).all():
+                break
+            first, second = wider, back
+        counts = np.concatenate((linked @ right["copies"], linked.T @ left["copies"]))
+        if same:
+            counts[len(left["nodes"]) :] = 0
+        some = counts > 0
+        return [x[some] for x in (everything, np.concatenate((first, second)), counts)]
+
+    def run(tile: pa.Table) -> pa.Table:
+        blocks = {}
+        for row in tile.select(["block", "nodes", "copies", "vectors"]).to_pylist():
+            nodes, copies = (np.frombuffer(row[c], np.int64) for c in ("nodes", "copies"))
+            blocks[row["block"]] = {"nodes": nodes, "copies": copies, "vectors": np.frombuffer(row["vectors"], np.float64).reshape(len(nodes), -1)}
+        found = [compare(blocks[p["a"]], blocks[p["b"]], p["a"] == p["b"]) for p in tile.column("pairs")[0].as_py()]
+        found = [f for f in found if f] or [[np.zeros(0, np.int64)] * 3]
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b", "n_links"])
 
     return run
 
@@ -165,9 +174,13 @@ def _of_one_length(rows: DataFrame, size: int, least: float) -> DataFrame:
     blocks = blocks.join(F.broadcast(starts), "task").withColumn("block", (F.col("start") + F.col("number")).cast("long"))
 
     pairs = _near_blocks(store(blocks.select("block", "low", "high"), job), reach, job)
-    for end in ("a", "b"):
-        pairs = pairs.join(blocks.select("block", "nodes", "copies", "vectors").toDF(end, f"nodes_{end}", f"copies_{end}", f"vectors_{end}"), end)
-    links = store(pairs.mapInArrow(_links(least), "a long, b long, n_links long"), job)
+    tile = [F.floor(F.col(end) / TILE_BLOCKS).alias(f"tile_{end}") for end in ("a", "b")]
+    tiles = pairs.groupBy(*tile).agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    needed = tiles.withColumn("block", F.explode(F.array_distinct(F.concat("pairs.a", "pairs.b"))))
+    # a fixed number of partitions: small tiles are still long work, so they must not be put together by size
+    dealt = needed.join(blocks.select("block", "nodes", "copies", "vectors"), "block").repartition(
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile_a", "tile_b")
+    links = store(dealt.groupBy("tile_a", "tile_b").applyInArrow(_links(least), "a long, b long, n_links long"), job)
 
     groups = components(links.select("a", "b"), job)
     counted = links.groupBy(F.col("a").alias("node")).agg((F.sum("n_links") - 1).alias("n_links"))
