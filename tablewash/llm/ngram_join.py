@@ -322,13 +322,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                             "part", "other", "class", "size", "component", "sketch").repartition("list")
 
     while True:
-        apart = lists_apart(components(links, job))
+        groups = components(links, job)
+        apart = lists_apart(groups)
         found = verified(apart.mapInArrow(_apart_but_close(percent, True), "a binary, b binary").distinct())
         if found.isEmpty():
             break
         links = links.union(found)
     rest = apart.mapInArrow(_apart_but_close(percent, False), "a binary, b binary").distinct()
-    groups = components(links.union(verified(rest)), job).withColumnRenamed("node", "class")
+    last = verified(rest)
+    if not last.isEmpty():
+        groups = components(links.union(last), job)
+    groups = groups.withColumnRenamed("node", "class")
 
     # groups are settled between classes, so that each document is joined only once
     grouped = classes.select("class", "smallest").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
