@@ -1,4 +1,5 @@
 import hashlib
+import weakref
 import zlib
 
 import numpy as np
@@ -7,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tablewash.llm import bpe, packing, token_counts
+from tablewash.llm import bpe, language, packing, token_counts
+from tablewash.llm.rows import kept_in_worker
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 #: Invented texts with control characters, special tokens written out, and odd spacing.
@@ -65,3 +67,12 @@ def test_pieces_cover_each_documents_tokens(docs):
     packed = packing.pack_documents(docs, path, capacity=64)
     assert {tuple(r)[:5] for r in packed.collect()} == expected
     assert packed.count() == len(expected)
+
+
+def test_a_worker_lets_an_encoder_go_when_the_next_stage_builds_its_own():
+    encoder = weakref.ref(bpe.byte_pairs(bpe.tokenizer_path(WORDS)))
+    assert bpe.byte_pairs(bpe.tokenizer_path(WORDS)) is encoder()
+    path = bpe.tokenizer_path("piece_bpe_32k.model")
+    model = language.LanguageModel(["en"], np.ones((language._vocabulary(path).count, 1)), path)
+    scorer = kept_in_worker(language._Scorer, model)
+    assert encoder() is None and kept_in_worker(language._Scorer, model) is scorer
