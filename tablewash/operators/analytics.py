@@ -28,6 +28,25 @@ def _resum(partial: DataFrame, col: str) -> Column:
     return F.sum(col).cast(partial.schema[col].dataType)
 
 
+#: Texts of these characters alone are equal under the collation if their lower-case forms are.
+PLAIN = r"\A[ -~]*\z"
+
+
+def with_folded_key(df: DataFrame, name: str, out: str) -> DataFrame:
+    """Add ``out``, a binary key that is equal where ``name`` is equal ignoring case and accents.
+
+    Rows are sorted and grouped by such a key much faster than under the collation.  If all values
+    are plain ASCII, the key is their lower-case form.  Otherwise it is the binary-smallest spelling,
+    found among the distinct values.  Keys are written backwards, as ids mostly differ at their ends
+    and sorting compares the first bytes fastest.  ``df`` is read more than once, so it should be stored.
+    """
+    if df.filter(~F.col(name).rlike(PLAIN)).isEmpty():
+        return df.withColumn(out, F.reverse(F.lower(name)))
+    spellings = df.filter(F.col(name).isNotNull()).select(name).distinct()
+    spellings = spellings.withColumn(out, F.reverse(F.min(name).over(Window.partitionBy(fold(name)))))
+    return df.join(spellings, name, "left").select(*df.columns, out)
+
+
 def labelled_aggregate(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.numeric import rounded_ratio
-from tablewash.functions.text import FOLDED, fold
+from tablewash.functions.text import fold
 from tablewash.operators import analytics
 from tablewash.operators.running import rows_below
 from tablewash.plans.retail import PREPARE_RETAIL_SQL, prepared_from
@@ -28,9 +28,9 @@ def customer_retention(prepared: DataFrame) -> DataFrame:
 
     A cohort is the customers who first bought in one month; the share is of all of them.
     """
-    months = _identified(prepared).select("customer_id", F.trunc("date", "month").alias("month")).distinct()
-    active = analytics.labelled_aggregate(months, ["customer_id", "month"], folded=["customer_id"], collation=FOLDED)
-    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = store(_identified(prepared).select("customer_id", F.trunc("date", "month").alias("month")).distinct(), "customer_retention")
+    active = analytics.with_folded_key(months, "customer_id", "_customer").select("_customer", "month").distinct()
+    first = F.min("month").over(Window.partitionBy("_customer"))
     later = F.months_between("month", "cohort").cast("int")
     counts = active.withColumn("cohort", first).groupBy("cohort", later.alias("months_later")).agg(F.count("*").alias("active_customers"))
     size = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))

@@ -1,10 +1,11 @@
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import FOLDED
 from tablewash.operators import analytics, edit
-from tablewash.plans import retail_reports
+from tablewash.plans import customers, retail, retail_reports
 
 
 def test_spellings_of_a_category_share_one_label_and_total(spark):
@@ -30,3 +31,29 @@ def test_rows_repeat_more_often_than_an_array_can_hold(spark):
     assert len(repeated.where("name = 'a'").limit(5).collect()) == 5
     few = edit.repeat_rows(rows.where("name = 'b'"), F.col("n"), "copy")
     assert sorted(r["copy"] for r in few.collect()) == [0, 1, 2]
+
+
+PRINTABLE = [chr(k) for k in range(32, 127)]
+
+
+@pytest.mark.parametrize("names", [PRINTABLE + [a + b for a in "aB -'" for b in PRINTABLE] + [None],
+                                   ["Acmé 1", "ACME 1", "acme 1", "acme 1 ", "Øre", "ore", "日本", "", None]])
+def test_folded_keys_are_equal_where_the_collation_says_so(spark, names):
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    keyed = analytics.with_folded_key(rows, "name", "key")
+    groups = keyed.groupBy(F.collate("name", "UNICODE_CI_AI").alias("n")).agg(F.count_distinct("key").alias("keys")).where("n IS NOT NULL")
+    assert keyed.count() == len(names)
+    assert {r["keys"] for r in groups.collect()} == {1}
+    assert groups.count() == keyed.select("key").where("key IS NOT NULL").distinct().count()
+
+
+@pytest.mark.parametrize("report", [customers.customer_retention])
+def test_plain_customer_ids_are_not_sorted_under_the_collation(spark, capsys, report):
+    raw = spark.createDataFrame([(1, "2023-01-02", "C1", None, 30, "Home", 1, None, None), (2, "2023-02-02", "c1", "Female", None, "Home", 1, None, None)],
+                                "transaction_id long, sale_date string, customer_id string, gender string, age int, product_category string, "
+                                "quantity int, price_per_unit decimal(12,2), total_amount decimal(12,2)")
+    found = report(retail.prepare_retail(raw))
+    assert found.count() == 2
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "UNICODE_CI_AI" not in plan
