@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import fold
-from tablewash.operators import clean, edit
+from tablewash.operators import analytics, clean, edit
 from tablewash.plans.retail import AGE_BANDS, AGE_LABELS, BAND_SQL, PREPARE_RETAIL_SQL, PREPARED_COLUMNS, prepared_from
 from tablewash.plans.sqltext import fold as sql_fold
 from tablewash.sources.tables import run_folder, store
@@ -48,11 +47,11 @@ def complete_retail(prepared: DataFrame) -> DataFrame:
 
     known = F.col("customer_id").isNotNull() & F.col("date").isNotNull()
     lacks = known & (F.col("gender").isNull() | F.col("age").isNull())
-    stored = once.filter(known).groupBy("customer_id", "date").agg(*map(_first_of_day, PERSONAL))
-    by_day = stored.groupBy(fold("customer_id").alias("_customer"), "date").agg(*[F.min(c).alias(c) for c in PERSONAL])
-    donors = by_day.select("_customer", F.col("date").alias("_day"), *map(_nearest, PERSONAL))
+    once = analytics.with_folded_key(once, "customer_id", "_customer")
+    by_day = once.filter(known).groupBy("_customer", "date").agg(*map(_first_of_day, PERSONAL))
+    donors = by_day.select("_customer", "date", *map(_nearest, PERSONAL))
     lacking = once.filter(lacks)
-    filled = lacking.join(donors, (fold("customer_id") == F.col("_customer")) & (F.col("date") == F.col("_day")), "left")
+    filled = lacking.join(donors, ["_customer", "date"], "left")
     filled = filled.withColumns({c: F.coalesce(c, f"_{c}") for c in PERSONAL}).select(*PREPARED_COLUMNS)
     out = once.filter(~lacks).select(*PREPARED_COLUMNS).union(filled)
     return edit.as_enum(out.withColumn("age_group", clean.band("age", AGE_BANDS, None)), "age_group", AGE_LABELS, on_invalid="null")

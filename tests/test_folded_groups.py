@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.text import FOLDED
 from tablewash.operators import analytics, edit
-from tablewash.plans import customers, retail, retail_reports
+from tablewash.plans import customers, retail, retail_completion, retail_reports
 
 
 def test_spellings_of_a_category_share_one_label_and_total(spark):
@@ -47,7 +47,7 @@ def test_folded_keys_are_equal_where_the_collation_says_so(spark, names):
     assert groups.count() == keyed.select("key").where("key IS NOT NULL").distinct().count()
 
 
-@pytest.mark.parametrize("report", [customers.customer_retention])
+@pytest.mark.parametrize("report", [customers.customer_retention, retail_completion.complete_retail])
 def test_plain_customer_ids_are_not_sorted_under_the_collation(spark, capsys, report):
     raw = spark.createDataFrame([(1, "2023-01-02", "C1", None, 30, "Home", 1, None, None), (2, "2023-02-02", "c1", "Female", None, "Home", 1, None, None)],
                                 "transaction_id long, sale_date string, customer_id string, gender string, age int, product_category string, "
