@@ -1,3 +1,5 @@
+import pyarrow as pa
+
 import corpus_pipeline
 
 
@@ -42,3 +44,23 @@ def test_unrelated_texts_with_missing_or_repeated_ids_stay(spark):
     texts = [(None, "red green blue"), (None, "one two three"), (None, "ONE two three"), (7, "up and down"), (7, "left and right"), (None, "")]
     found = corpus_pipeline.one_of_similar(spark, table(spark, texts), "")
     assert sorted(r.text.lower() for r in found.collect()) == ["", "left and right", "one two three", "red green blue", "up and down"]
+
+
+def test_stages_send_long_texts_to_python_in_short_batches(spark):
+    """A batch of 10,000 rows, Spark's default, fills an executor's memory if the texts are long."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    largest = lambda: max(r.n for r in spark.range(0, 6000, 1, 1).mapInArrow(sizes, "n long").collect())
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = table(spark, [(1, "one two three")])
+    try:
+        for stage, rows, most in ((corpus_pipeline.known_language, 10000, 2000), (corpus_pipeline.one_of_similar, 10000, 2000),
+                                  (corpus_pipeline.without_repeats, 0, 2000), (corpus_pipeline.packed, 500, 500)):
+            spark.conf.set(setting, rows)
+            stage(spark, docs, "")
+            assert largest() == most
+    finally:
+        spark.conf.set(setting, before)
